@@ -11,10 +11,11 @@ A value's *kind* is one of ``string``, ``number``, ``boolean``, ``null``, ``obje
 ``list``.  Its *storage type* says how a scalar lands in a flat column: ``text``, ``int``,
 ``num`` (any other number) or ``bool``.
 
-Values are read in stages: :func:`with_parts` first adds helper columns per value column
-(for typed values the wrapper's tag and payload, computed once), and the expression
-methods then refer to those columns.  Keeping each projection small keeps Spark's
-generated code compact and lets each helper be computed once per row.
+Values are read in stages: :func:`part_exprs` gives helper columns per value column (for
+typed values the wrapper's tag and payload, computed once), and the expression methods
+then refer to those columns by name.  Callers put both in one ``select``; Spark resolves
+the names as lateral column aliases into stacked projections, so each helper is computed
+once per row and each generated method stays small.
 """
 
 from __future__ import annotations
@@ -38,6 +39,16 @@ JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^-?(0|[1-9][0-9]*)$"
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_map(v: Column) -> Column:
     """The value as ``map<string,variant>``, or NULL when it is not an object."""
     return v.try_cast("map<string,variant>")
@@ -58,50 +69,73 @@ def is_array(v: Column) -> Column:
     return v.try_cast("array<boolean>").isNotNull()
 
 
+def field_path(name: str) -> str | None:
+    """The VARIANT path of field ``name``, or None when the path syntax cannot quote it."""
+    if name and '"' not in name and "?" not in name:
+        return f'$["{name}"]'
+    if name and "'" not in name and "?" not in name:
+        return f"$['{name}']"
+    return None
+
+
+def field_sql(obj: str, name: str) -> str:
+    path = field_path(name)
+    if path is not None:
+        return f"try_variant_get({obj}, {sql_string(path)}, 'variant')"
+    return f"element_at(try_cast({obj} AS map<string,variant>), {sql_string(name)})"
+
+
 def field(obj: Column, name: str) -> Column:
     """The value of field ``name`` of a VARIANT object, or NULL when absent.
 
     Field names are data, so the VARIANT path is quoted; names the path syntax cannot
     quote fall back to a map lookup, which is slower but exact.
     """
-    if name and '"' not in name and "?" not in name:
-        return F.try_variant_get(obj, f'$["{name}"]', "variant")
-    if name and "'" not in name and "?" not in name:
-        return F.try_variant_get(obj, f"$['{name}']", "variant")
+    path = field_path(name)
+    if path is not None:
+        return F.try_variant_get(obj, path, "variant")
     return F.element_at(as_map(obj), F.lit(name))
 
 
-def bare_kind(v: Column) -> Column:
-    """Kind of an ordinary JSON value."""
-    schema = F.schema_of_variant(v)
+def bare_kind_sql(x: str) -> str:
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(is_object(v), F.lit("object"))
-        .when(is_array(v), F.lit("list"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN is_variant_null({x}) THEN 'null' "
+        f"WHEN try_cast({x} AS struct<>) IS NOT NULL THEN 'object' "
+        f"WHEN try_cast({x} AS array<boolean>) IS NOT NULL THEN 'list' "
+        f"WHEN schema_of_variant({x}) = 'STRING' THEN 'string' "
+        f"WHEN schema_of_variant({x}) = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"
     )
 
 
-def bare_stype(v: Column) -> Column:
-    """Storage type of an ordinary JSON scalar."""
-    schema = F.schema_of_variant(v)
+def bare_stype_sql(x: str) -> str:
     return (
-        F.when(schema == "STRING", F.lit("text"))
-        .when(schema == "BOOLEAN", F.lit("bool"))
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
-        .otherwise(F.lit("num"))
+        f"CASE WHEN schema_of_variant({x}) = 'STRING' THEN 'text' "
+        f"WHEN schema_of_variant({x}) = 'BOOLEAN' THEN 'bool' "
+        f"WHEN schema_of_variant({x}) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'int' ELSE 'num' END"
     )
 
 
-def number_text_stype(text: Column) -> Column:
-    """Storage type of a number written as text: ``int``, ``num`` or ``text``."""
+def number_text_stype_sql(text: str) -> str:
     return (
-        F.when(text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit("int"))
-        .when(text.rlike(JSON_NUMBER_PATTERN), F.lit("num"))
-        .otherwise(F.lit("text"))
+        f"CASE WHEN {text} RLIKE {sql_string(INTEGER_PATTERN)} AND try_cast({text} AS bigint) IS NOT NULL "
+        f"THEN 'int' WHEN {text} RLIKE {sql_string(JSON_NUMBER_PATTERN)} THEN 'num' ELSE 'text' END"
+    )
+
+
+def bare_kind(v: Column) -> Column:
+    """Kind of an ordinary JSON value."""
+    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(_bare_kind_col(v))
+
+
+def _bare_kind_col(v: Column) -> Column:
+    schema = F.schema_of_variant(v)
+    return (
+        F.when(F.is_variant_null(v), F.lit("null"))
+        .when(is_object(v), F.lit("object"))
+        .when(is_array(v), F.lit("list"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .otherwise(F.lit("number"))
     )
 
 
@@ -117,23 +151,32 @@ class PlainValues:
         return []
 
     def kind(self, c: str) -> Column:
-        return bare_kind(F.col(c))
+        return F.expr(bare_kind_sql(ident(c)))
+
+    def _object_sql(self, c: str) -> str:
+        return ident(c)
+
+    def _list_sql(self, c: str) -> str:
+        return f"try_cast({ident(c)} AS array<variant>)"
 
     def object_payload(self, c: str) -> Column:
         return F.col(c)
 
     def list_payload(self, c: str) -> Column:
-        return as_array(F.col(c))
+        return F.expr(self._list_sql(c))
 
     def scalar(self, c: str) -> Column:
         return F.col(c)
 
+    def _stype_sql(self, c: str, numbers: str = "number") -> str:
+        return bare_stype_sql(ident(c))
+
     def stype(self, c: str, numbers: str = "number") -> Column:
-        return bare_stype(F.col(c))
+        return F.expr(self._stype_sql(c, numbers))
 
     def text(self, c: str) -> Column:
         """A scalar as text: a string as is, a number by its JSON spelling."""
-        return F.try_variant_get(F.col(c), "$", "string")
+        return F.expr(f"try_variant_get({ident(c)}, '$', 'string')")
 
 
 class TypedValues:
@@ -142,13 +185,12 @@ class TypedValues:
     typed = True
 
     def stages(self, c: str) -> list[list[Column]]:
-        m = F.col(f"{c}__m")
-        one = F.size(m) == 1
+        v, m = ident(c), ident(f"{c}__m")
         return [
-            [as_map(F.col(c)).alias(f"{c}__m")],
+            [F.expr(f"try_cast({v} AS map<string,variant>)").alias(f"{c}__m")],
             [
-                F.when(one, F.lower(F.map_keys(m)[0])).alias(f"{c}__t"),
-                F.when(one, F.map_values(m)[0]).alias(f"{c}__p"),
+                F.expr(f"CASE WHEN size({m}) = 1 THEN lower(map_keys({m})[0]) END").alias(f"{c}__t"),
+                F.expr(f"CASE WHEN size({m}) = 1 THEN map_values({m})[0] END").alias(f"{c}__p"),
             ],
         ]
 
@@ -156,47 +198,52 @@ class TypedValues:
         return [f"{c}__t", f"{c}__p"]
 
     def kind(self, c: str) -> Column:
-        v, t, p = F.col(c), F.col(f"{c}__t"), F.col(f"{c}__p")
-        return (
-            F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(t == TAG_STRING, F.lit("string"))
-            .when(t == TAG_NUMBER, F.lit("number"))
-            .when(t == TAG_BOOLEAN, F.lit("boolean"))
-            .when(t == TAG_NULL, F.lit("null"))
-            .when(t == TAG_OBJECT, F.lit("object"))
-            .when(t == TAG_LIST, F.lit("list"))
-            .when(t.isNotNull(), bare_kind(p))
-            .otherwise(bare_kind(v))
+        v, t, p = ident(c), ident(f"{c}__t"), ident(f"{c}__p")
+        return F.expr(
+            f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'null' "
+            f"WHEN {t} = 's' THEN 'string' WHEN {t} = 'n' THEN 'number' WHEN {t} = 'bool' THEN 'boolean' "
+            f"WHEN {t} = 'null' THEN 'null' WHEN {t} = 'm' THEN 'object' WHEN {t} = 'l' THEN 'list' "
+            f"WHEN {t} IS NOT NULL THEN {bare_kind_sql(p)} ELSE {bare_kind_sql(v)} END"
         )
 
+    def _object_sql(self, c: str) -> str:
+        v, t, p = ident(c), ident(f"{c}__t"), ident(f"{c}__p")
+        return f"CASE WHEN {t} IS NOT NULL THEN {p} ELSE {v} END"
+
+    def _list_sql(self, c: str) -> str:
+        return f"try_cast({self._scalar_sql(c)} AS array<variant>)"
+
     def object_payload(self, c: str) -> Column:
-        return F.when(F.col(f"{c}__t").isNotNull(), F.col(f"{c}__p")).otherwise(F.col(c))
+        return F.expr(self._object_sql(c))
 
     def list_payload(self, c: str) -> Column:
-        return as_array(self.scalar(c))
+        return F.expr(self._list_sql(c))
+
+    def _scalar_sql(self, c: str) -> str:
+        return f"coalesce({ident(c + '__p')}, {ident(c)})"
 
     def scalar(self, c: str) -> Column:
         """The payload of a one-key wrapper, else the value itself."""
-        return F.coalesce(F.col(f"{c}__p"), F.col(c))
+        return F.expr(self._scalar_sql(c))
 
-    def stype(self, c: str, numbers: str = "string") -> Column:
-        v, t, p = F.col(c), F.col(f"{c}__t"), F.col(f"{c}__p")
+    def _stype_sql(self, c: str, numbers: str = "string") -> str:
+        v, t, p = ident(c), ident(f"{c}__t"), ident(f"{c}__p")
         if numbers == "number":
-            number = number_text_stype(F.try_variant_get(p, "$", "string"))
+            number = number_text_stype_sql(f"try_variant_get({p}, '$', 'string')")
         else:
-            number = F.lit("text")
+            number = "'text'"
         return (
-            F.when(t == TAG_STRING, F.lit("text"))
-            .when(t == TAG_NUMBER, number)
-            .when(t == TAG_BOOLEAN, F.lit("bool"))
-            .when(t.isNotNull(), bare_stype(p))
-            .otherwise(bare_stype(v))
+            f"CASE WHEN {t} = 's' THEN 'text' WHEN {t} = 'n' THEN {number} WHEN {t} = 'bool' THEN 'bool' "
+            f"WHEN {t} IS NOT NULL THEN {bare_stype_sql(p)} ELSE {bare_stype_sql(v)} END"
         )
 
+    def stype(self, c: str, numbers: str = "string") -> Column:
+        """Storage type of a scalar; only meaningful (and cheap) for scalar kinds."""
+        return F.expr(self._stype_sql(c, numbers))
+
     def text(self, c: str) -> Column:
         """s and n payloads exactly as written; other scalars by their JSON spelling."""
-        return F.try_variant_get(self.scalar(c), "$", "string")
+        return F.expr(f"try_variant_get({self._scalar_sql(c)}, '$', 'string')")
 
 
 PLAIN = PlainValues()
@@ -207,11 +254,13 @@ def values_for(typed: bool):
     return TYPED if typed else PLAIN
 
 
+def part_exprs(values, cols: list[str]) -> list[Column]:
+    """Helper columns ``values`` needs to read each of ``cols`` (lateral aliases)."""
+    return [e for c in cols for stage in values.stages(c) for e in stage]
+
+
 def with_parts(df: DataFrame, values, cols: list[str]) -> DataFrame:
-    """Add the helper columns ``values`` needs to read each of ``cols``."""
+    """``df`` with the helper columns of ``cols`` added."""
     if not values.typed or not cols:
         return df
-    stages = [values.stages(c) for c in cols]
-    for i in range(len(stages[0])):
-        df = df.select("*", *[e for s in stages for e in s[i]])
-    return df.drop(*[f"{c}__m" for c in cols])
+    return df.select("*", *part_exprs(values, cols))

@@ -9,13 +9,14 @@ is read whole or not at all.  Callers that use many tables should persist the do
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredkit.functions.ids import row_id
-from shredkit.functions.values import SCALAR_KINDS, field, values_for, with_parts
+from shredkit.functions.values import field_sql, ident, part_exprs, sql_string, values_for
 from shredkit.plans.family import FamilyPlan, TablePlan, plan_family
 from shredkit.plans.shape import Shape, discover_shape
 
@@ -27,7 +28,7 @@ class Family:
     """A shredded table family: the plan and one DataFrame per table."""
 
     plan: FamilyPlan
-    tables: dict[str, DataFrame]
+    tables: Mapping[str, DataFrame]
     shape: Shape | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -37,26 +38,24 @@ class Family:
         return list(self.tables)
 
 
-def _describe(df: DataFrame, values, c: str, keep: list[str]) -> DataFrame:
-    """Replace value column ``c`` by the row columns ``__k, __o, __l, __w``."""
-    df = with_parts(df, values, [c])
-    helpers = values.helper_columns(c)
-    df = df.select(*keep, c, *helpers, values.kind(c).alias(KIND))
-    kind = F.col(KIND)
-    return df.select(
-        *keep,
-        KIND,
-        F.when(kind == "object", values.object_payload(c)).alias(OBJ),
-        F.when(kind == "list", values.list_payload(c)).alias(ARR),
+def _describe(values, c: str) -> list[Column]:
+    """Row columns ``__k, __o, __l, __w`` (and helpers) of value column ``c``."""
+    kind = ident(KIND)
+    obj = values._object_sql(c)
+    arr = values._list_sql(c)
+    return [
+        *part_exprs(values, [c]),
+        values.kind(c).alias(KIND),
+        F.expr(f"CASE WHEN {kind} = 'object' THEN {obj} END").alias(OBJ),
+        F.expr(f"CASE WHEN {kind} = 'list' THEN {arr} END").alias(ARR),
         F.col(c).alias(RAW),
-        *[F.col(h).alias(RAW + h[len(c):]) for h in helpers],
-    )
+        *[F.col(h).alias(RAW + h[len(c):]) for h in values.helper_columns(c)],
+    ]
 
 
-def _convert(values, c: str, dtype: str) -> Column:
-    if dtype == "string":
-        return values.text(c)
-    return F.try_variant_get(values.scalar(c), "$", dtype)
+def _convert_sql(values, c: str, dtype: str) -> str:
+    scalar = values._scalar_sql(c) if values.typed else ident(c)
+    return f"try_variant_get({scalar}, '$', {sql_string(dtype)})"
 
 
 ELEMENT_STYPES = {"string_field": ["text"], "number_field": ["int", "num"], "boolean_field": ["bool"]}
@@ -85,6 +84,9 @@ class _Frames:
     def _raw_helpers(self) -> list[tuple[str, str]]:
         return [("__t", "string"), ("__p", "variant")] if self.values.typed else []
 
+    def _row_columns(self) -> list[str]:
+        return [KIND, OBJ, ARR, RAW] + [RAW + h for h, _ in self._raw_helpers()]
+
     def frame(self, t: TablePlan) -> DataFrame:
         if t.name in self.cache:
             return self.cache[t.name]
@@ -92,24 +94,29 @@ class _Frames:
         pf = self.frame(parent)
         carried = self.extra + parent.keys
         values = self.values
+        # Generators take an expression, not a bare column: for a bare column Spark infers
+        # a size filter and pushes it through the VARIANT projections below, which would
+        # inline (and evaluate twice) every value read on the way.
         if t.step == "*":
-            src = pf.select(*carried, F.posexplode(ARR).alias("__pos", "__e"))
-            src = src.select(*carried, F.col("__pos").cast("int").alias(t.ordinal), "__e")
+            arr = F.expr(f"CASE WHEN {ident(KIND)} = 'list' THEN {ident(ARR)} END")
+            src = pf.select(*carried, F.posexplode(arr).alias("__pos", "__e"))
+            ordinal = [F.col("__pos").cast("int").alias(t.ordinal)]
         else:
-            staged = pf.select(*carried, field(F.col(OBJ), t.step).alias("__f"))
-            staged = with_parts(staged, values, ["__f"])
-            staged = staged.select(
-                *carried, "__f", *values.helper_columns("__f"), values.kind("__f").alias("__fk")
+            arr = F.expr(
+                f"CASE WHEN `__fk` = 'object' THEN array(`__f`) WHEN `__fk` = 'list' THEN {values._list_sql('__f')} END"
             )
-            arr = F.when(F.col("__fk") == "object", F.array(F.col("__f"))).when(
-                F.col("__fk") == "list", values.list_payload("__f")
+            staged = pf.select(
+                *carried,
+                F.expr(field_sql(ident(OBJ), t.step)).alias("__f"),
+                *part_exprs(values, ["__f"]),
+                values.kind("__f").alias("__fk"),
             )
             src = staged.select(*carried, "__fk", F.posexplode(arr).alias("__pos", "__e"))
             ordinal = (
                 [F.when(F.col("__fk") == "list", F.col("__pos")).cast("int").alias(t.ordinal)] if t.ordinal else []
             )
-            src = src.select(*carried, *ordinal, "__e")
-        out = _describe(src, values, "__e", carried + ([t.ordinal] if t.ordinal else []))
+        keys = carried + ([t.ordinal] if t.ordinal else [])
+        out = src.select(*carried, *ordinal, "__e", *_describe(values, "__e")).select(*keys, *self._row_columns())
         self.cache[t.name] = out
         return out
 
@@ -118,31 +125,49 @@ class _Frames:
         values = self.values
         columns = sorted(t.columns, key=lambda c: c.name)
         base = self.extra + t.keys
-        fields = [(f"__c{i}", c) for i, c in enumerate(columns) if c.role == "field"]
-        staged = f.select(
-            *base,
-            KIND,
-            RAW,
-            *[F.col(RAW + h) for h, _ in self._raw_helpers()],
-            *[field(F.col(OBJ), c.source).alias(name) for name, c in fields],
-        )
-        staged = with_parts(staged, values, [name for name, _ in fields])
-        kinds = staged.select(
-            "*", *[values.kind(name).alias(name + "__k") for name, _ in fields]
-        )
-        out = []
-        by_col = {id(c): name for name, c in fields}
-        for c in columns:
+        exprs: list[Column] = []
+        out: list[str] = []
+        kind_col = ident(KIND)
+        for i, c in enumerate(columns):
+            name = f"__c{i}"
             if c.role == "field":
-                name = by_col[id(c)]
-                ok = (F.col(KIND) == "object") & F.col(name + "__k").isin(*SCALAR_KINDS)
-                out.append(F.when(ok, _convert(values, name, c.dtype)).alias(c.name))
+                exprs += [F.expr(field_sql(ident(OBJ), c.source)).alias(name), *part_exprs(values, [name])]
+                exprs.append(values.kind(name).alias(name + "__k"))
+                ok = f"{kind_col} = 'object' AND {ident(name + '__k')} IN ('string', 'number', 'boolean')"
+                value = _convert_sql(values, name, c.dtype)
             else:
-                ok = F.col(KIND).isin(*SCALAR_KINDS) & values.stype(RAW, self.plan.numbers).isin(
-                    *ELEMENT_STYPES[c.role]
-                )
-                out.append(F.when(ok, _convert(values, RAW, c.dtype)).alias(c.name))
-        return kinds.select(*base, *out)
+                wanted = ", ".join(sql_string(s) for s in ELEMENT_STYPES[c.role])
+                scalar = f"{kind_col} IN ('string', 'number', 'boolean')"
+                stype = values._stype_sql(RAW, self.plan.numbers)
+                exprs.append(F.expr(f"CASE WHEN {scalar} THEN {stype} END").alias(f"{name}__s"))
+                ok = f"{scalar} AND {ident(name + '__s')} IN ({wanted})"
+                value = _convert_sql(values, RAW, c.dtype)
+            exprs.append(F.expr(f"CASE WHEN {ok} THEN {value} END").alias(c.name))
+            out.append(c.name)
+        return f.select(*base, *self._row_columns(), *exprs).select(*base, *out)
+
+
+class LazyTables(Mapping):
+    """Table name to DataFrame, built on first access (most callers need few tables)."""
+
+    def __init__(self, frames: _Frames, plan: FamilyPlan):
+        self._frames = frames
+        self._plan = plan
+        self._built: dict[str, DataFrame] = {}
+        self._order = [t.name for t in plan.by_depth()]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if name not in self._plan.tables:
+                raise KeyError(name)
+            self._built[name] = self._frames.table(self._plan.tables[name])
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._order)
+
+    def __len__(self) -> int:
+        return len(self._order)
 
 
 def shred_plan(
@@ -151,10 +176,10 @@ def shred_plan(
     key_col: str = "root_key",
     doc_col: str = "doc",
     extra: list[str] | None = None,
-) -> dict[str, DataFrame]:
-    """One DataFrame per table of ``plan`` over ``docs`` (right documents)."""
+) -> Mapping[str, DataFrame]:
+    """One DataFrame per table of ``plan`` over ``docs`` (right documents), built lazily."""
     frames = _Frames(docs, plan, key_col, doc_col, list(extra or []))
-    return {t.name: frames.table(t) for t in plan.by_depth()}
+    return LazyTables(frames, plan)
 
 
 def shred(

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shredkit.functions.values import as_map, values_for, with_parts
+from shredkit.functions.values import as_map, part_exprs, values_for
 
 MAX_DEPTH = 64
 MAX_PATHS = 100_000
@@ -66,17 +67,16 @@ class Shape:
 
 def describe_values(df: DataFrame, values, c: str, numbers: str, keep: list[str]) -> DataFrame:
     """Replace value column ``c`` by ``kind, stype, obj, arr`` (payloads by kind)."""
-    df = with_parts(df, values, [c])
-    helpers = values.helper_columns(c)
-    df = df.select(*keep, c, *helpers, values.kind(c).alias("kind"))
-    kind = F.col("kind")
     return df.select(
         *keep,
-        "kind",
-        F.when(kind.isin("string", "number", "boolean"), values.stype(c, numbers)).alias("stype"),
-        F.when(kind == "object", values.object_payload(c)).alias("obj"),
-        F.when(kind == "list", values.list_payload(c)).alias("arr"),
-    )
+        *part_exprs(values, [c]),
+        values.kind(c).alias("kind"),
+        F.expr(f"CASE WHEN kind IN ('string', 'number', 'boolean') THEN {values._stype_sql(c, numbers)} END").alias(
+            "stype"
+        ),
+        F.expr(f"CASE WHEN kind = 'object' THEN {values._object_sql(c)} END").alias("obj"),
+        F.expr(f"CASE WHEN kind = 'list' THEN {values._list_sql(c)} END").alias("arr"),
+    ).select(*keep, "kind", "stype", "obj", "arr")
 
 
 def document_values(docs: DataFrame, typed: bool, numbers: str, doc_col: str = "doc", extra: list[str] | None = None):
@@ -104,7 +104,9 @@ def document_values(docs: DataFrame, typed: bool, numbers: str, doc_col: str = "
             *extra, "path", F.explode(as_map(F.col("obj"))).alias("name", "v")
         ).select(*extra, F.concat(F.col("path"), F.array(F.col("name"))).alias("path"), "v")
         lists = frontier.select(
-            *extra, F.concat(F.col("path"), F.array(F.lit("*"))).alias("path"), F.explode("arr").alias("v")
+            *extra,
+            F.concat(F.col("path"), F.array(F.lit("*"))).alias("path"),
+            F.explode(F.expr("CASE WHEN kind = 'list' THEN arr END")).alias("v"),
         )
         level = describe_values(objects.unionByName(lists), values, "v", numbers, extra + ["path"])
         yield level
@@ -131,13 +133,23 @@ def discover_shape(
 ) -> Shape:
     """Discover the shape of the documents in ``docs[doc_col]`` (root objects).
 
-    ``docs`` should be persisted by the caller: each level is one job over it.
+    Each level is persisted while the next one is derived from it, so every value is
+    described once however deep the documents nest; a level is released as soon as the
+    next one has been counted.
     """
     rows: list[ShapeRow] = []
-    for depth, level in enumerate(document_values(docs, typed, numbers, doc_col)):
+    previous: DataFrame | None = None
+    levels = document_values(docs, typed, numbers, doc_col)
+    for depth in range(max_depth + 2):
         if depth > max_depth:
             raise ValueError(f"documents nest deeper than {max_depth} levels")
+        level = next(levels)
+        if depth > 0:
+            level = level.persist(StorageLevel.MEMORY_AND_DISK)
         found = _aggregate(level).collect()
+        if previous is not None:
+            previous.unpersist()
+        previous = level if depth > 0 else None
         for r in found:
             rows.append(
                 ShapeRow(
@@ -154,6 +166,8 @@ def discover_shape(
             raise ValueError(f"documents hold more than {max_paths} distinct (path, kind) pairs")
         if not any(r["kind"] in ("object", "list") for r in found):
             break
+    if previous is not None:
+        previous.unpersist()
     rows.sort(key=lambda r: (len(r.path), r.path, r.kind, r.stype or ""))
     return Shape(rows, typed, numbers)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.functions.values import bare_kind, field, values_for, with_parts
+from shredkit.functions.values import bare_kind, field, part_exprs, values_for
 
 TYPED_PREFIX = 32
 TYPED_SUFFIX = 3
@@ -85,17 +85,20 @@ def json_object_status(text: Column) -> tuple[Column, Column, Column]:
 def _with_key(df: DataFrame, doc: str, key: str, typed: bool) -> DataFrame:
     """Add ``__key`` (the key as text, or NULL) and ``__key_reason``."""
     values = values_for(typed)
-    df = df.withColumn("__kv", field(F.col(doc), key))
-    df = with_parts(df, values, ["__kv"])
     if typed:
-        payload = F.col("__kv__p")
-        usable = F.col("__kv__t").isin("s", "n") & bare_kind(payload).isin("string", "number")
+        usable = F.col("__kv__t").isin("s", "n") & bare_kind(F.col("__kv__p")).isin("string", "number")
     else:
         usable = values.kind("__kv").isin("string", "number")
     usable = F.coalesce(usable, F.lit(False))
-    reason = F.when(F.col("__kv").isNull(), F.lit("no_key")).when(~usable, F.lit("bad_key"))
-    df = df.withColumn("__key", F.when(usable, values.text("__kv"))).withColumn("__key_reason", reason)
-    return df.drop("__kv", *values.helper_columns("__kv"))
+    reason = F.when(F.col("__kv").isNull(), F.lit("no_key")).when(~F.col("__kv_ok"), F.lit("bad_key"))
+    return df.select(
+        "*",
+        field(F.col(doc), key).alias("__kv"),
+        *part_exprs(values, ["__kv"]),
+        usable.alias("__kv_ok"),
+        F.when(F.col("__kv_ok"), values.text("__kv")).alias("__key"),
+        reason.alias("__key_reason"),
+    ).drop("__kv", "__kv_ok", *values.helper_columns("__kv"), "__kv__m")
 
 
 def parse_lines(
