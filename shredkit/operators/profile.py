@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shredkit.functions.values import field
+from shredkit.functions.values import field, ident
 from shredkit.operators.shred import Family
 from shredkit.plans.family import table_name, table_path
 from shredkit.plans.shape import Shape, document_values
@@ -132,7 +132,9 @@ def fill_rates(family: Family) -> DataFrame:
     parts = []
     for name, df in family.tables.items():
         cols = family.plan.tables[name].column_names
-        agg = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"__f{i}") for i, c in enumerate(cols)])
+        agg = df.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count(F.col(ident(c))).alias(f"__f{i}") for i, c in enumerate(cols)]
+        )
         stacked = F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__f{i}").alias("filled")) for i, c in enumerate(cols)])
         )
@@ -156,8 +158,10 @@ def orphan_rows(family: Family) -> DataFrame:
             continue
         parent = plan.tables[t.parent]
         pkeys = parent.keys
-        child = family.tables[t.name].select(*[F.col(k).alias(f"__c{i}") for i, k in enumerate(pkeys)])
-        par = family.tables[parent.name].select(*[F.col(k).alias(f"__p{i}") for i, k in enumerate(pkeys)]).distinct()
+        child = family.tables[t.name].select(*[F.col(ident(k)).alias(f"__c{i}") for i, k in enumerate(pkeys)])
+        par = family.tables[parent.name].select(
+            *[F.col(ident(k)).alias(f"__p{i}") for i, k in enumerate(pkeys)]
+        ).distinct()
         cond = [F.col(f"__c{i}").eqNullSafe(F.col(f"__p{i}")) for i in range(len(pkeys))]
         orphans = child.join(par, cond, "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
         parts.append(orphans.select(F.lit(t.name).alias("table_name"), "orphans"))

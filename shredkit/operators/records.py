@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredkit.functions.values import ident
 from shredkit.operators.shred import Family
 from shredkit.plans.family import merge_stypes
 from shredkit.plans.shape import discover_shape
@@ -18,7 +19,7 @@ from shredkit.plans.shape import discover_shape
 def to_records(family: Family) -> DataFrame:
     """``table_name, record`` for every row of every table (a bag union, no shuffle)."""
     parts = [
-        df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"))
+        df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*[F.col(ident(c)) for c in df.columns])).alias("record"))
         for name, df in family.tables.items()
     ]
     out = parts[0]

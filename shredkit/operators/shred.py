@@ -53,6 +53,11 @@ def _describe(values, c: str) -> list[Column]:
     ]
 
 
+def _cols(names: list[str]) -> list[Column]:
+    """Columns by name, quoted: field names are data and may hold dots."""
+    return [F.col(ident(n)) for n in names]
+
+
 def _convert_sql(values, c: str, dtype: str) -> str:
     scalar = values._scalar_sql(c) if values.typed else ident(c)
     return f"try_variant_get({scalar}, '$', {sql_string(dtype)})"
@@ -72,7 +77,7 @@ class _Frames:
         root = plan.tables.get(plan.root)
         if root is not None:
             self.cache[root.name] = docs.select(
-                *[F.col(c) for c in extra],
+                *_cols(extra),
                 F.col(key_col).cast("string").alias(plan.key),
                 F.lit("object").alias(KIND),
                 F.col(doc_col).alias(OBJ),
@@ -99,24 +104,26 @@ class _Frames:
         # inline (and evaluate twice) every value read on the way.
         if t.step == "*":
             arr = F.expr(f"CASE WHEN {ident(KIND)} = 'list' THEN {ident(ARR)} END")
-            src = pf.select(*carried, F.posexplode(arr).alias("__pos", "__e"))
+            src = pf.select(*_cols(carried), F.posexplode(arr).alias("__pos", "__e"))
             ordinal = [F.col("__pos").cast("int").alias(t.ordinal)]
         else:
             arr = F.expr(
                 f"CASE WHEN `__fk` = 'object' THEN array(`__f`) WHEN `__fk` = 'list' THEN {values._list_sql('__f')} END"
             )
             staged = pf.select(
-                *carried,
+                *_cols(carried),
                 F.expr(field_sql(ident(OBJ), t.step)).alias("__f"),
                 *part_exprs(values, ["__f"]),
                 values.kind("__f").alias("__fk"),
             )
-            src = staged.select(*carried, "__fk", F.posexplode(arr).alias("__pos", "__e"))
+            src = staged.select(*_cols(carried), "__fk", F.posexplode(arr).alias("__pos", "__e"))
             ordinal = (
                 [F.when(F.col("__fk") == "list", F.col("__pos")).cast("int").alias(t.ordinal)] if t.ordinal else []
             )
         keys = carried + ([t.ordinal] if t.ordinal else [])
-        out = src.select(*carried, *ordinal, "__e", *_describe(values, "__e")).select(*keys, *self._row_columns())
+        out = src.select(*_cols(carried), *ordinal, "__e", *_describe(values, "__e")).select(
+            *_cols(keys), *self._row_columns()
+        )
         self.cache[t.name] = out
         return out
 
@@ -144,7 +151,7 @@ class _Frames:
                 value = _convert_sql(values, RAW, c.dtype)
             exprs.append(F.expr(f"CASE WHEN {ok} THEN {value} END").alias(c.name))
             out.append(c.name)
-        return f.select(*base, *self._row_columns(), *exprs).select(*base, *out)
+        return f.select(*_cols(base), *self._row_columns(), *exprs).select(*_cols(base + out))
 
 
 class LazyTables(Mapping):
@@ -215,19 +222,15 @@ def with_surrogate_links(df: DataFrame, plan: FamilyPlan, t: TablePlan) -> DataF
     ``pid`` is the parent's ``row_id``, or the root key when the parent is the root.
     Duplicate root keys give duplicate ids, so links assume unique keys.
     """
-    key = F.col(plan.key)
-    own = [F.col(o) for o in t.ordinals]
+    key = F.col(ident(plan.key))
+    own = _cols(t.ordinals)
     parent = plan.tables[t.parent]
     if parent.parent is None:
         pid = key
     else:
-        pid = row_id(key, parent.name, [F.col(o) for o in parent.ordinals])
+        pid = row_id(key, parent.name, _cols(parent.ordinals))
     rest = [c for c in df.columns if c not in t.keys]
-    return df.select(
-        row_id(key, t.name, own).alias("row_id"),
-        pid.alias("pid"),
-        *[F.col(c) for c in rest],
-    )
+    return df.select(row_id(key, t.name, own).alias("row_id"), pid.alias("pid"), *_cols(rest))
 
 
 def catalog(family: Family) -> DataFrame:
