@@ -16,10 +16,18 @@ from shredkit.plans.family import merge_stypes
 from shredkit.plans.shape import discover_shape
 
 
-def to_records(family: Family) -> DataFrame:
-    """``table_name, record`` for every row of every table (a bag union, no shuffle)."""
+def to_records(family: Family, keep: list[str] | None = None) -> DataFrame:
+    """``table_name, record`` for every row of every table (a bag union, no shuffle).
+
+    ``keep`` names columns (such as the root key) also carried as their own columns.
+    """
+    keep = list(keep or [])
     parts = [
-        df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*[F.col(ident(c)) for c in df.columns])).alias("record"))
+        df.select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(ident(c)) for c in df.columns])).alias("record"),
+            *[F.col(ident(k)) for k in keep],
+        )
         for name, df in family.tables.items()
     ]
     out = parts[0]

@@ -233,8 +233,17 @@ def with_surrogate_links(df: DataFrame, plan: FamilyPlan, t: TablePlan) -> DataF
     return df.select(row_id(key, t.name, own).alias("row_id"), pid.alias("pid"), *_cols(rest))
 
 
-def catalog(family: Family) -> DataFrame:
-    """``table_name, row_count, column_names`` for every non-empty table, in one job."""
+def catalog(family: Family, from_tables: bool = False) -> DataFrame:
+    """``table_name, row_count, column_names`` for every non-empty table.
+
+    The discovery pass already counted every table's rows exactly (objects plus list
+    elements per table path), so by default no table is read again.  ``from_tables``
+    counts the shredded tables themselves, in one job.
+    """
+    if not from_tables:
+        rows = [(t.name, t.rows, t.column_names) for t in family.plan.by_depth() if t.rows > 0]
+        spark = family.tables[family.plan.root].sparkSession
+        return spark.createDataFrame(rows, "table_name string, row_count bigint, column_names array<string>")
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),

@@ -29,9 +29,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when they arrive in fewer partitions.
+
+    Parsing documents is CPU work per line; a small file read as one split would run it
+    on one core.  Large inputs already arrive in many splits and are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines, spread for parsing."""
+    return spread(table(spark, data_dir, name))
+
+
 def parsed_export(spark: SparkSession, data_dir: str, lowercase: bool = False) -> DataFrame:
     """Every export line with ``payload, doc, status, reason, root_key``."""
-    return parse_lines(table(spark, data_dir, EXPORT), KEY, typed=True, lowercase=lowercase)
+    return parse_lines(lines(spark, data_dir, EXPORT), KEY, typed=True, lowercase=lowercase)
 
 
 def export_docs(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
@@ -41,7 +58,7 @@ def export_docs(spark: SparkSession, data_dir: str, persist: bool = True) -> Dat
 
 
 def parsed_ncl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(table(spark, data_dir, NCL_DOCS), PLAIN_KEY, typed=False)
+    return parse_lines(lines(spark, data_dir, NCL_DOCS), PLAIN_KEY, typed=False)
 
 
 def ncl_docs(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:

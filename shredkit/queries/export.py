@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators import profile
-from shredkit.queries.common import NCL_DOCS, export_docs, parsed_export, parsed_ncl, table
+from shredkit.queries.common import NCL_DOCS, export_docs, lines, parsed_export, parsed_ncl, table
 from shredkit.sources.lines import is_blank, json_object_status, line_counts, strip_envelope
 from shredkit.sinks.files import write_rejected
 from shredkit.session import work_dir
@@ -27,18 +27,18 @@ def classify_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of at least 35 code points: the payload inside the envelope and whether it is one object."""
-    lines = table(spark, data_dir, "tm_export")
+    src = lines(spark, data_dir, "tm_export")
     payload = strip_envelope(F.col("value"))
-    staged = lines.where(F.char_length("value") >= 35).select("line_id", payload.alias("payload"))
+    staged = src.where(F.char_length("value") >= 35).select("line_id", payload.alias("payload"))
     _, is_object, _ = json_object_status(F.col("payload"))
     return staged.select("line_id", "payload", is_object.alias("is_object"))
 
 
 def scan_plain_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank class-term lines and whether each holds exactly one JSON object."""
-    lines = table(spark, data_dir, NCL_DOCS).where(~is_blank(F.col("value")))
+    src = lines(spark, data_dir, NCL_DOCS).where(~is_blank(F.col("value")))
     _, is_object, _ = json_object_status(F.col("value"))
-    return lines.select("line_id", is_object.alias("is_object"))
+    return src.select("line_id", is_object.alias("is_object"))
 
 
 def fold_case(spark: SparkSession, data_dir: str) -> DataFrame:

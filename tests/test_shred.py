@@ -146,8 +146,9 @@ def _compare_with_reference(spark, data_dir):
     for name, df in fam.tables.items():
         got_rows = sorted(row_key(r.asDict()) for r in df.collect())
         assert got_rows == sorted(expected[name]), name
-    counts = {r["table_name"]: r["row_count"] for r in catalog(fam).collect()}
-    assert counts == {k: len(v) for k, v in expected.items()}
+    want = {k: len(v) for k, v in expected.items()}
+    assert {r["table_name"]: r["row_count"] for r in catalog(fam).collect()} == want
+    assert {r["table_name"]: r["row_count"] for r in catalog(fam, from_tables=True).collect()} == want
 
 
 def test_shredding_matches_brute_force_reference(spark, small_dir):
