@@ -31,7 +31,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# Reading back: an unquoted empty field is NULL and a quoted one the empty string.  The
+# reader turns fields equal to ``nullValue`` into NULL as well, so reading uses a marker
+# no text field holds; unquoted empty fields are NULL regardless.
+CSV_NULL_MARKER = "\u0000null\u0000"
+CSV_READ_OPTIONS = {
+    **CSV_OPTIONS, "nullValue": CSV_NULL_MARKER, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"
+}
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]")
 
