@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators import changes as chg
+from shredkit.operators import classes
 from shredkit.operators import documents as docops
 from shredkit.operators import profile
 from shredkit.operators.shred import shred
@@ -166,3 +167,23 @@ def unlisted_goods_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted.groupBy("class_no", "term").agg(F.count_distinct(KEY).alias("trademarks")).select(
         F.col("class_no").cast("int"), "term", "trademarks"
     )
+
+
+def _class_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = ncl_docs(spark, data_dir)
+    return docs.select(
+        "line_id",
+        F.col("root_key").alias("ans_id"),
+        classes.term_text(F.col("doc")).alias("text"),
+        class_number(profile.root_text(F.col("doc"), "class_no", typed=False)).alias("class_no"),
+    )
+
+
+def class_from_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted class of every class-term document whose class is missing.
+
+    A model is fitted on the documents with a class (1-45) and scores the others.
+    """
+    docs = _class_docs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    model = classes.fit_classes(docs.where(F.col("class_no").isNotNull()))
+    return classes.predict_classes(model, docs.where(F.col("class_no").isNull()), ["line_id", "ans_id"])

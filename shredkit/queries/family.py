@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shredkit.functions.ids import row_id
 from shredkit.operators import profile
 from shredkit.operators.documents import decode_documents
+from shredkit.operators.reconstruct import reconstruct
 from shredkit.operators.records import preview, records_to_table as long_to_table, select_table as pick, sql, to_records
 from shredkit.operators.shred import Family, catalog, shred, with_surrogate_links
 from shredkit.queries.common import (
@@ -231,3 +232,9 @@ def typed_plain_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.abs(F.col("a") - F.col("b"))).cast("bigint").alias("mismatches"),
     )
 
+
+
+def reconstruct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested documents rebuilt from the shredded family, one per right export line."""
+    family = export_family(spark, data_dir, extra=["line_id"])
+    return reconstruct(family, "line_id")

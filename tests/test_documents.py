@@ -137,3 +137,28 @@ def test_get_list_ignores_brackets_in_strings(spark):
     assert json.loads(got) == [{"name": 'a]}"b'}]
     el = docops.explode_objects(parsed, shape, "assignee").collect()
     assert [(r["pos"], json.loads(r["element"])) for r in el] == [(0, {"name": 'a]}"b'})]
+
+
+def _strip(v):
+    """Drop nulls and empty lists, which shredding does not keep."""
+    if isinstance(v, dict):
+        out = {k: _strip(x) for k, x in v.items()}
+        return {k: x for k, x in out.items() if x is not None and x != []}
+    if isinstance(v, list):
+        return [_strip(x) for x in v]
+    return v
+
+
+def test_reconstruction_inverts_shredding(spark, small_dir):
+    from shredkit.operators.reconstruct import reconstruct
+    from shredkit.operators.shred import shred
+
+    docs, expected = _docs(spark, small_dir)
+    family = shred(docs, "trademark", "trademark_id", extra=["line_id"])
+    got = {r["line_id"]: _strip(norm(as_plain(r["doc"]))) for r in reconstruct(family).collect()}
+    want = {}
+    for k, (d, key) in expected.items():
+        doc = ref_object(d, False, None, (), ())
+        doc["trademark_id"] = key
+        want[k] = _strip(norm(doc))
+    assert got == want
