@@ -17,6 +17,14 @@ from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, li
 from shredkit.session import work_dir
 from shredkit.sinks.files import StagedOutput
 
+# DuckDB reference SQL over the flat tables: distinct events arriving over a day late.
+LATE_CHANGE_EVENTS_SQL = """
+SELECT DISTINCT event_id, trademark_id,
+       CAST(floor((epoch_us(arrival_time) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM tm_changes
+WHERE epoch_us(arrival_time) - epoch_us(event_time) > 86400000000
+"""
+
 # Whitespace runs, as Unicode defines white space.
 WHITESPACE = r"(?U)\s+"
 

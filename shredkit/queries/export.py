@@ -11,6 +11,15 @@ from shredkit.sources.lines import is_blank, json_object_status, line_counts, st
 from shredkit.sinks.files import write_rejected
 from shredkit.session import work_dir
 
+# DuckDB reference SQL over the flat table: non-blank lines repeated byte for byte.
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT min(line_id) AS first_line_id, count(*) AS copies
+FROM tm_export
+WHERE NOT regexp_matches(value, '^[\\x00-\\x20]*$')
+GROUP BY value
+HAVING count(*) > 1
+"""
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 
