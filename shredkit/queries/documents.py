@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators import documents as docops
+from shredkit.operators import profile
 from shredkit.queries.common import ROOT, export_docs, export_shape, union_all
 
 ROWID_FIELD = "country"
@@ -93,3 +94,23 @@ def split_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named lists and the source object as their own tables, plus ``main`` with ids."""
     outputs = split_named_outputs(spark, data_dir)
     return union_all([df.select(F.lit(name).alias("table_name"), "record") for name, df in outputs.items()])
+
+
+def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trademark versions exported with different content.
+
+    Documents are compared after removing tags (numbers kept as text) and printing the
+    VARIANT, whose object keys are sorted, so envelope, field order and white space do
+    not matter; they are counted by digest in one grouped aggregation.
+    """
+    docs, shape = _docs_and_shape(spark, data_dir)
+    versioned = docs.withColumn("version", profile.root_text(F.col("doc"), "version")).where(
+        F.col("version").isNotNull()
+    )
+    decoded = docops.decode_documents(versioned, shape, numbers="string", keep=["root_key", "version"])
+    canonical = F.sha2(F.to_json(F.parse_json("doc")), 256)
+    return (
+        decoded.groupBy(F.col("root_key").alias("trademark_id"), "version")
+        .agg(F.count_distinct(canonical).alias("documents"))
+        .where(F.col("documents") > 1)
+    )
