@@ -151,7 +151,10 @@ class _Frames:
                 value = _convert_sql(values, RAW, c.dtype)
             exprs.append(F.expr(f"CASE WHEN {ok} THEN {value} END").alias(c.name))
             out.append(c.name)
-        return f.select(*_cols(base), *self._row_columns(), *exprs).select(*_cols(base + out))
+        # The table's columns come out of a one-row generator, so a caller's filter on them
+        # stays above it instead of being pushed down and inlining every projection below.
+        row = F.struct(*[F.col(ident(n)).alias(n) for n in base + out])
+        return f.select(*_cols(base), *self._row_columns(), *exprs).select(F.inline(F.array(row)))
 
 
 class LazyTables(Mapping):

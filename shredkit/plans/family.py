@@ -208,3 +208,47 @@ def plan_family(shape: Shape, root: str, key: str) -> FamilyPlan:
 
 def _show(tpath: tuple[str, ...]) -> str:
     return "[" + ", ".join("*" if s == "*" else repr(s) for s in tpath) + "]"
+
+
+def known_plan(
+    root: str,
+    key: str,
+    tables: dict[tuple[str, ...], dict[str, str]],
+    lists: set[tuple[str, ...]] | None = None,
+    typed: bool = True,
+    numbers: str = "string",
+) -> FamilyPlan:
+    """A plan for known table paths and columns, with no discovery pass.
+
+    ``tables`` maps table paths (``()`` for the root, ``("ncl",)``, ``("ncl", "terms")``)
+    to ``{column: type}``; a column named ``string_field``, ``number_field`` or
+    ``boolean_field`` reads scalar list elements, any other name a field.  ``lists``
+    names the paths whose values are lists (they get an ordinal).  Row counts are not
+    known, so such a plan serves queries over the tables, not catalogs.
+    """
+    lists = lists or set()
+    plans: dict[tuple[str, ...], TablePlan] = {}
+    for tp in sorted(set(tables) | {()}, key=lambda p: (len(p), p)):
+        for depth in range(len(tp) + 1):
+            sub = tp[:depth]
+            if sub in plans:
+                continue
+            name = table_name(root, sub)
+            if not sub:
+                plans[sub] = TablePlan(name, sub, None, None, None, keys=[key])
+                continue
+            parent = plans[sub[:-1]]
+            step = sub[-1]
+            base = f"{LIST_FIELD}_row" if step == "*" else (f"{step}_row" if sub in lists else None)
+            keys = list(parent.keys)
+            ordinal = _unique(base, keys) if base else None
+            if ordinal:
+                keys.append(ordinal)
+            plans[sub] = TablePlan(name, sub, parent.name, step, ordinal, keys=keys)
+    for tp, cols in tables.items():
+        plan = plans[tp]
+        for col, dtype in sorted(cols.items()):
+            role = col if col in ELEMENT_COLUMNS.values() else "field"
+            plan.columns.append(ColumnPlan(col, None if role != "field" else col, role, dtype))
+    by_name = {p.name: p for p in sorted(plans.values(), key=lambda p: (len(p.tpath), p.name))}
+    return FamilyPlan(root, key, typed, numbers, by_name)

@@ -11,7 +11,7 @@ from shredkit.operators import classes
 from shredkit.operators import documents as docops
 from shredkit.operators import profile
 from shredkit.operators.shred import shred
-from shredkit.plans.family import plan_family
+from shredkit.plans.family import known_plan, plan_family
 from shredkit.plans.shape import Shape, discover_shape
 from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, lines, ncl_docs, table
 from shredkit.session import work_dir
@@ -137,7 +137,8 @@ def class_counts_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _snapshot_docs(spark, data_dir)
     docs = docs.withColumn("__country", profile.root_text(F.col("doc"), "country"))
-    family = shred(docs, ROOT, KEY, typed=True, extra=["__country"])
+    plan = known_plan(ROOT, KEY, {("ncl",): {"code": "string"}}, lists={("ncl",)})
+    family = shred(docs, ROOT, KEY, typed=True, plan=plan, extra=["__country"])
     ncl = family.tables["trademark_ncl"].select(
         F.col("__country").alias("country"), KEY, class_number(F.col("code")).alias("class_no")
     ).where(F.col("class_no").isNotNull())
@@ -158,13 +159,19 @@ def unlisted_goods_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     listed_docs = ncl_docs(spark, data_dir).withColumn(
         "__class", class_number(profile.root_text(F.col("doc"), "class_no", typed=False))
     )
-    plain = shred(listed_docs, "ans", "ans_id", typed=False, extra=["__class"])
+    plain_plan = known_plan("ans", "ans_id", {("terms",): {"text": "string"}}, lists={("terms",)}, typed=False,
+                            numbers="number")
+    plain = shred(listed_docs, "ans", "ans_id", typed=False, plan=plain_plan, extra=["__class"])
     listed = plain.tables["ans_terms"].select(
         F.col("__class").alias("class_no"), normalize_term(F.col("text")).alias("term")
     ).where(F.col("class_no").isNotNull() & F.col("term").isNotNull()).distinct()
 
     docs = _snapshot_docs(spark, data_dir)
-    family = shred(docs, ROOT, KEY, typed=True, extra=["line_id"])
+    plan = known_plan(
+        ROOT, KEY, {("ncl",): {"code": "string"}, ("ncl", "terms"): {"string_field": "string"}},
+        lists={("ncl",), ("ncl", "terms")},
+    )
+    family = shred(docs, ROOT, KEY, typed=True, plan=plan, extra=["line_id"])
     ncl = family.tables["trademark_ncl"].select("line_id", "ncl_row", class_number(F.col("code")).alias("class_no"))
     used_terms = family.tables["trademark_ncl_terms"].select(
         "line_id", KEY, "ncl_row", normalize_term(F.col("string_field")).alias("term")
