@@ -4,7 +4,7 @@ A path is a tuple of field names from the root, with ``"*"`` for a list element;
 root is ``()``.  Discovery walks the documents one level per Spark job: each level
 explodes the objects and lists of the previous one and aggregates ``(path, kind,
 storage type)`` with a partial (map-side) aggregation, so only one row per distinct path
-reaches the driver.  The walk stops when a level holds no containers, and raises when the
+reaches Spark's driver.  The walk stops when a level holds no containers, and raises when the
 depth or the number of distinct paths passes a limit (objects used as dictionaries would
 otherwise make unbounded schemas).
 """

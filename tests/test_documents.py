@@ -4,7 +4,7 @@ import os
 from decimal import Decimal
 
 from conftest import enveloped, lines_df
-from reference_shredder import classify_typed
+from brute_force_shredder import classify_typed
 from shredkit.operators import documents as docops
 from shredkit.plans.shape import discover_shape
 from shredkit.sources.lines import parse_lines, right_documents

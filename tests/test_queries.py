@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from reference_shredder import classify_typed, parse_object
+from brute_force_shredder import classify_typed, parse_object
 from shredkit.operators import classes
 from shredkit.queries import changes as chq
 from shredkit.queries import export as exq

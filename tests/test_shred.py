@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import enveloped, lines_df
-from reference_shredder import classify_typed, parse_object, row_key, shred_doc
+from brute_force_shredder import classify_typed, parse_object, row_key, shred_doc
 from shredkit.operators.shred import catalog, shred, with_surrogate_links
 from shredkit.sources.lines import parse_lines, right_documents
 
