@@ -178,3 +178,41 @@ def test_class_model_held_out_accuracy(spark, data_root, scale):
     )
     total = pred.count()
     assert total > 0 and pred.where("class_no = truth").count() / total > 0.9
+
+
+def _tag_free(w):
+    """A typed value with tags removed, numbers kept as text (brute force)."""
+    if isinstance(w, dict) and len(w) == 1:
+        t, p = next(iter(w.items()))
+        t = t.lower()
+        if t in ("s", "n"):
+            return p[1] if isinstance(p, tuple) else p
+        if t == "m":
+            return {k: _tag_free(v) for k, v in p.items()}
+        if t == "l":
+            return [_tag_free(e) for e in p]
+        if t == "null":
+            return None
+        if t == "bool":
+            return p
+    return w[1] if isinstance(w, tuple) else w
+
+
+def test_version_conflicts_match_brute_force(spark, data_root):
+    from shredkit.queries import documents as docq
+
+    d = os.path.join(data_root, "sf0.01")
+    _, right = _right_lines(spark, d)
+    groups = defaultdict(set)
+    for _, doc, key in right:
+        ver = doc.get("version")
+        if not (isinstance(ver, dict) and len(ver) == 1):
+            continue
+        tag, p = next(iter(ver.items()))
+        if tag.lower() not in ("s", "n", "bool"):
+            continue
+        text = p[1] if isinstance(p, tuple) else (json.dumps(p) if isinstance(p, bool) else p)
+        groups[(key, text)].add(json.dumps({k: _tag_free(v) for k, v in doc.items()}, sort_keys=True))
+    want = {k: len(v) for k, v in groups.items() if len(v) > 1}
+    got = {(r["trademark_id"], r["version"]): r["documents"] for r in docq.version_conflicts(spark, d).collect()}
+    assert got == want
