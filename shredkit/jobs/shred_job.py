@@ -5,8 +5,10 @@ Use :func:`run` from Python, or the command line::
     python -m shredkit.jobs.shred_job SOURCE TABLE KEY OUT [--plain] [--format csv]
         [--partitions N] [--parquet-column value]
 
-Lines are parsed once and persisted; the counts, the shape discovery and every table's
-write reuse them.  Each table is written by its own narrow job (no shuffle).
+Lines are parsed once and persisted; the counts, the shape discovery and the writes reuse
+them.  JSON output is written in one partitioned pass over the documents (every table's
+records come from one generator per document); CSV output, which needs each table's
+typed columns, is written table by table.  No write shuffles.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators.shred import Family, shred
-from shredkit.sinks.files import check_format, write_tables
+from shredkit.operators.long_form import long_form
+from shredkit.sinks.files import check_format, write_json_tables_one_pass, write_tables
 from shredkit.sources.lines import line_counts, parse_lines, read_lines, right_documents
 
 
@@ -57,7 +60,10 @@ def run_lines(
     counts = line_counts(parsed).collect()[0]
     docs = right_documents(parsed)
     family = shred(docs, table, key, typed=typed)
-    written = write_tables(family.tables, out, fmt)
+    if fmt == "json":
+        written = write_json_tables_one_pass(long_form(docs, family.plan), out)
+    else:
+        written = write_tables(family.tables, out, fmt)
     return JobReport(
         counts["total"], counts["right_lines"], counts["wrong_lines"], counts["blank_lines"], written, family
     )

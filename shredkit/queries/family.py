@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shredkit.functions.ids import row_id
 from shredkit.operators import profile
 from shredkit.operators.documents import decode_documents
+from shredkit.operators.long_form import long_form
 from shredkit.operators.reconstruct import reconstruct
 from shredkit.operators.records import preview, records_to_table as long_to_table, select_table as pick, sql, to_records
 from shredkit.operators.shred import Family, catalog, shred, with_surrogate_links
@@ -135,18 +136,24 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long form: ``table_name, record`` for every row of every table."""
-    return to_records(export_family(spark, data_dir))
+    """The long form: ``table_name, record`` for every row of every table, in one pass."""
+    docs = export_docs(spark, data_dir)
+    family = shred(docs, ROOT, KEY, typed=True)
+    return long_form(docs, family.plan)
 
 
 def select_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of ``trademark_ncl`` picked out of the long form."""
-    return pick(union_records(spark, data_dir), "trademark_ncl")
+    """The records of ``trademark_ncl`` picked out of the long form.
+
+    The per-table long form is a union of one projection per table, so the filter on the
+    table name prunes every other table before anything is computed.
+    """
+    return pick(to_records(export_family(spark, data_dir)), "trademark_ncl")
 
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``trademark_assignee`` records back as typed columns."""
-    table = long_to_table(union_records(spark, data_dir), "trademark_assignee")
+    table = long_to_table(to_records(export_family(spark, data_dir)), "trademark_assignee")
     cols = {"trademark_id": "string", "assignee_row": "int", "name": "string", "seq": "string"}
     have = set(table.columns)
     return table.select(*[(F.col(c) if c in have else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shredkit.jobs.shred_job import JobReport, run_lines
 from shredkit.operators import documents as docops
-from shredkit.operators.records import cluster_by_table, preview, register, to_records
+from shredkit.operators.long_form import long_form
+from shredkit.operators.records import cluster_by_table, preview, register
 from shredkit.operators.shred import shred
 from shredkit.queries.common import (
     EXPORT,
@@ -72,8 +73,9 @@ def multiplexed_text_job(
     parsed = parsed_export(spark, data_dir, lowercase=fold_case).select("status", "root_key", "doc")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     counts = line_counts(parsed).collect()[0]
-    family = shred(right_documents(parsed), ROOT, KEY, typed=True)
-    path = write_records(cluster_by_table(to_records(family)), out or work_dir(spark, "multiplexed"), "text")
+    docs = right_documents(parsed)
+    family = shred(docs, ROOT, KEY, typed=True)
+    path = write_records(cluster_by_table(long_form(docs, family.plan)), out or work_dir(spark, "multiplexed"), "text")
     written = spark.read.text(path).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
     counters = {"success": counts["right_lines"], "failure": counts["total"] - counts["right_lines"]}
     return written.select(F.col("table_name").cast("string"), "row_count"), counters
@@ -86,8 +88,9 @@ def shred_multiplexed_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_long_form_parquet_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The long form stored as Parquet partitioned by table, read back and counted with SQL."""
-    family = shred(export_docs(spark, data_dir), ROOT, KEY, typed=True)
-    path = write_records(cluster_by_table(to_records(family)), out or work_dir(spark, "long-form"), "parquet")
+    docs = export_docs(spark, data_dir)
+    family = shred(docs, ROOT, KEY, typed=True)
+    path = write_records(cluster_by_table(long_form(docs, family.plan)), out or work_dir(spark, "long-form"), "parquet")
     stored = spark.read.parquet(path).select(F.col("table_name").cast("string"), "record")
     register(stored, LONG_FORM_VIEW)
     preview(stored, 20).collect()

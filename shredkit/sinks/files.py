@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,36 @@ def write_tables(
     return written
 
 
+def write_json_tables_one_pass(records: DataFrame, out: str, run_id: str | None = None) -> dict[str, int]:
+    """Write a long form as one JSON-lines folder per table, ``<out>/<table_name>``.
+
+    The records are written in a single partitioned job (no table is computed alone), then
+    each table's partition folder is published by rename; rows per table are counted by
+    reading the written lines back.
+    """
+    spark = records.sparkSession
+    staged = StagedOutput(spark, out, run_id)
+    path = f"{staged.base}/partitioned"
+    records.select("table_name", "record").write.mode("errorifexists").partitionBy("table_name").text(path)
+    fs, p = _fs(spark, path)
+    names = {}
+    for status in fs.listStatus(p):
+        part = status.getPath().getName()
+        if part.startswith("table_name="):
+            names[unquote(part[len("table_name="):])] = f"{path}/{part}"
+    counts = {
+        r["table_name"]: r["rows"]
+        for r in spark.read.option("basePath", path).text(list(names.values()) or [path])
+        .groupBy(F.col("table_name").cast("string").alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .collect()
+    } if names else {}
+    for name, src in names.items():
+        _rename(spark, src, staged.staged(name))
+    staged.publish(list(names))
+    return {n: int(counts.get(n, 0)) for n in names}
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a header-less CSV table folder with the columns of ``schema`` in order."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shredkit.operators.records import to_records
+from shredkit.operators.long_form import long_form
 from shredkit.operators.shred import shred
 from shredkit.plans.shape import discover_shape, schema_rows
 from shredkit.sources.lines import line_counts, parse_lines, right_documents
@@ -55,7 +55,7 @@ def shred_stream(
         docs = right_documents(parsed).select("root_key", "doc")
         if docs.limit(1).count():
             family = shred(docs, root, key, typed=True)
-            outputs["records"] = to_records(family)
+            outputs["records"] = long_form(docs, family.plan)
         commit_batch(outputs, out, batch_id, partition_by={"records": ["table_name"]})
         parsed.unpersist()
 
