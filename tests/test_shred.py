@@ -166,3 +166,19 @@ def test_shredding_matches_reference_on_odd_rows(spark, data_root):
 
 def test_reference_parser_rejects_repeats():
     assert parse_object('{"a":1,"a":2}') is None
+
+
+def test_one_pass_long_form_equals_per_table_long_form(spark, small_dir, data_root):
+    from collections import Counter
+
+    from shredkit.operators.long_form import long_form
+    from shredkit.operators.records import to_records
+
+    dirs = [small_dir, os.path.join(data_root, "odd")]
+    for d in [x for x in dirs if os.path.isdir(x)]:
+        lines = spark.read.parquet(os.path.join(d, "tm_export.parquet"))
+        docs = right_documents(parse_lines(lines, "trademark_id")).persist()
+        fam = shred(docs, "trademark", "trademark_id")
+        per_table = Counter(tuple(r) for r in to_records(fam).collect())
+        one_pass = Counter(tuple(r) for r in long_form(docs, fam.plan).collect())
+        assert one_pass == per_table
