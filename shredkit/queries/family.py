@@ -215,32 +215,29 @@ def plain_nested_list_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_plain_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed shredding against plain shredding of the tag-free decoding, table by table.
 
-    Rows are compared as bags: each side's rows are counted per (table, row signature)
-    in one grouped aggregation, and the leftovers are the mismatches.
+    Both families are produced as one-pass long forms; records are JSON objects of a
+    row's non-NULL columns in the same column order, so equal rows give equal records.
+    Rows are compared as bags: each side's records are counted per (table, record) in one
+    grouped aggregation, and the leftovers are the mismatches.
     """
     docs = export_docs(spark, data_dir)
     typed = shred(docs, ROOT, KEY, typed=True)
     decoded = decode_documents(docs, typed.shape, numbers="string", keep=["root_key"])
-    plain_docs = decoded.select("root_key", F.parse_json("doc").alias("doc"))
+    plain_docs = decoded.select("root_key", F.parse_json("doc").alias("doc")).persist()
     plain = shred(plain_docs, ROOT, KEY, typed=False)
-    parts = []
-    for side, family in (("a", typed), ("b", plain)):
-        for name, df in family.tables.items():
-            cols = sorted(df.columns)
-            sig = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]))
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(side).alias("side"), sig.alias("sig")))
-    rows = union_all(parts)
-    per_sig = rows.groupBy("table_name", "sig").agg(
+    rows = long_form(docs, typed.plan).withColumn("side", F.lit("a")).unionByName(
+        long_form(plain_docs, plain.plan).withColumn("side", F.lit("b"))
+    )
+    per_record = rows.groupBy("table_name", F.sha2("record", 256).alias("sig")).agg(
         F.count_if(F.col("side") == "a").alias("a"), F.count_if(F.col("side") == "b").alias("b")
     )
-    return per_sig.groupBy("table_name").agg(
+    return per_record.groupBy("table_name").agg(
         F.sum("a").cast("bigint").alias("typed_rows"),
         F.sum("b").cast("bigint").alias("plain_rows"),
         F.sum(F.abs(F.col("a") - F.col("b"))).cast("bigint").alias("mismatches"),
     )
 
 
-
 def reconstruct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested documents rebuilt from the shredded family, one per right export line."""
     family = export_family(spark, data_dir, extra=["line_id"])
