@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm import bpe_automaton, secret_scan, token_planes
+from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, quality_rules, secret_scan, token_planes, top_k
 from shredkit.session import work_dir
 
 
@@ -58,3 +58,38 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_planes.read_planes(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rule values and verdict for every document, with lines counted per source."""
+    return quality_rules.judge(_table(spark, data_dir, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered from the perspective of each of its speakers."""
+    return chat_format.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150% of all words, weighted 5, 2, 1 by source, takes from every document."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return mixed.select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.size("mix.shards")).alias("taken"), "mix.shards"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(value, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    vectors = (
+        _table(spark, data_dir, "embeddings")
+        .where(finite)
+        .select(F.col("vec_id").alias("id"), F.transform(value, lambda x: F.floor(x * 1024)).alias("vector"))
+    )
+    return top_k.top_k(vectors, vectors.where(F.col("id") % 100 == 0))
