@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, quality_rules, secret_scan, token_planes, top_k
+from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, ngram_join, quality_rules, secret_scan, token_planes, top_k
 from shredkit.session import work_dir
 
 
@@ -93,3 +93,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("vec_id").alias("id"), F.transform(value, lambda x: F.floor(x * 1024)).alias("vector"))
     )
     return top_k.top_k(vectors, vectors.where(F.col("id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document under links between texts with similar sets of 4-word shingles."""
+    return ngram_join.link_documents(_table(spark, data_dir, "documents"))
