@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 from shredkit.llm.batches import small_batches
 from shredkit.llm.pieces import TextEncoder
 
+TABLE_ENTRIES = 1_000_000  # transitions kept in memory; others are looked up again
+
 
 class Automaton:
     """The token automaton of a list of merges.  Tokens are numbered by ``vocab``."""
@@ -55,6 +57,8 @@ class Automaton:
         key = state * self.size + label
         known = self.table.get(key)
         if known is None:
+            if len(self.table) >= TABLE_ENTRIES:
+                self.table.clear()
             known = self.table[key] = self._has(state, label)
         return known
 
