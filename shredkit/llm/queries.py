@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, ngram_join, quality_rules, secret_scan, token_planes, top_k
+from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, ngram_join, quality_model, quality_rules, secret_scan, token_planes, top_k
 from shredkit.session import work_dir
 
 
@@ -98,3 +98,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of every document under links between texts with similar sets of 4-word shingles."""
     return ngram_join.link_documents(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document and whether it is kept."""
+    return quality_model.score_quality(_table(spark, data_dir, "documents"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 from re import _constants as op
 from re import _parser
 
@@ -137,6 +138,29 @@ class Index:
         return found
 
 
+class Scanner:
+    """The rules with their trigram queries, ready to search blocks of texts."""
+
+    def __init__(self, rules: tuple[Rule, ...]):
+        self.rules = rules
+        self.patterns = [re.compile(rule.pattern) for rule in rules]
+        self.queries = [trigram_query(rule.pattern) for rule in rules]
+        self.marked = np.zeros(1 << 24, bool)
+        for clause in chain.from_iterable(self.queries):
+            self.marked[[int.from_bytes(t) for alternative in clause for t in alternative]] = True
+
+    def __call__(self, block: pa.StringArray) -> list[list[tuple[int, int, int]]]:
+        """For each text the matches as ``start``, number of the rule and ``end``, in this order."""
+        index, texts = Index(block, self.marked), block.to_pylist()
+        found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        for order, (rule, pattern, query) in enumerate(zip(self.rules, self.patterns, self.queries)):
+            for row in index.candidates(query):
+                for m in pattern.finditer(texts[row] or ""):
+                    if m.end(rule.group) - m.start(rule.group) >= rule.least:
+                        found[row].append((m.start(), order, m.end()))
+        return [sorted(f) for f in found]
+
+
 def find_secrets(
     docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -147,24 +171,37 @@ def find_secrets(
     clean text.  Other columns of ``docs`` are left out.
     """
     docs = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
-    queries = [trigram_query(rule.pattern) for rule in rules]
-    wanted = {int.from_bytes(t) for query in queries for clause in query for alternative in clause for t in alternative}
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches):
-        marked = np.zeros(1 << 24, bool)
-        marked[list(wanted)] = True
-        patterns = [re.compile(rule.pattern) for rule in rules]
+        scan = Scanner(rules)
         for batch in small_batches(batches):
-            index, texts = Index(batch.column(1), marked), batch.column(1).to_pylist()
-            found: list[list] = [[] for _ in texts]
-            for order, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
-                for row in index.candidates(query):
-                    for m in pattern.finditer(texts[row]):
-                        if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                            found[row].append((m.start(), order, m.end()))
-            spans = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(f)] for f in found]
+            spans = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in f] for f in scan(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(span))], [id_col, "found"])
 
     kind = docs.schema[0].dataType.simpleString()
     return docs.mapInArrow(run, f"`{id_col}` {kind}, found array<struct<kind:string,start:int,end:int>>")
+
+
+def redact_secrets(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", mark: str = "[secret]"
+) -> DataFrame:
+    """``docs`` with every credential in ``text_col`` replaced by ``mark``; overlapping ones by a single mark."""
+
+    def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+        parts, at = [], 0
+        for start, _, end in spans:
+            if start >= at:
+                parts += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*parts, text[at:]]) if spans else text
+
+    def run(batches):
+        scan = Scanner(rules)
+        for batch in small_batches(batches):
+            place = batch.schema.get_field_index(text_col)
+            block = batch.column(place)
+            clean = [redact(t, s) for t, s in zip(block.to_pylist(), scan(block))]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(clean, block.type))
+
+    return docs.mapInArrow(run, docs.schema)
