@@ -7,9 +7,9 @@ product with itself are worked out that can reach the limit:
   more blocks than that, they agree wholly on at least one block, so only documents with an
   equal block of the same number meet.  Sizes fall into classes; a set is cut for its own class
   and the next, as a linked set may lie in either.
-* Each document also counts its n-grams in 64 bins.  The summed differences of two documents'
-  bins never exceed the number of n-grams in which they differ; pairs beyond the bound are
-  discarded unseen.
+* Each document also counts its n-grams in bins.  The summed differences of two documents'
+  bins never exceed the number of n-grams in which they differ, so pairs beyond the bound are
+  discarded: within a block by a few bins, then by many.
 * For the pairs left, the overlap is counted exactly.
 
 Large groups of similar texts never give all their pairs: each document first meets only the
@@ -31,7 +31,7 @@ from shredkit.llm.batches import small_batches
 from shredkit.llm.components import components
 from shredkit.session import work_dir
 
-BINS = 64
+BINS, FINE_BINS = 64, 512
 GROUP_ROWS = 1000
 BIT_WORDS = 1 << 20
 
@@ -88,8 +88,9 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bins_of(grams: np.ndarray) -> bytes:
-    return np.minimum(np.bincount((grams & U(BINS - 1)).astype(np.int64), minlength=BINS), 65535).astype("<u2").tobytes()
+def bins_of(grams: np.ndarray, bins: int) -> bytes:
+    counts = np.bincount((grams & U(bins - 1)).astype(np.int64), minlength=bins)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()  # a limit only brings counts closer together
 
 
 def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -98,7 +99,7 @@ def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def run(batches):
         seen = set()
         for batch in small_batches(batches):
-            sizes, prints, bins, keys = [], [], [], []
+            sizes, prints, bins, fine, keys = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, n)
                 print_ = xxhash.xxh3_128_digest(grams.tobytes())
@@ -106,27 +107,47 @@ def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 seen.add(print_)
                 sizes.append(len(grams))
                 prints.append(print_)
-                bins.append(bins_of(grams) if new else None)
+                bins.append(bins_of(grams, BINS) if new else None)
+                fine.append(bins_of(grams, FINE_BINS) if new else None)
                 keys.append(block_keys(grams, percent).view(np.int64) if new else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bins, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "size", "print", "bins", "keys"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    *(pa.array(x, pa.binary()) for x in (prints, bins, fine)),
+                    pa.array(keys, pa.list_(pa.int64())),
+                ],
+                ["id", "size", "print", "bins", "fine", "keys"],
             )
 
-    return docs.mapInArrow(run, "id bigint, size bigint, print binary, bins binary, keys array<bigint>")
+    return docs.mapInArrow(run, "id bigint, size bigint, print binary, bins binary, fine binary, keys array<bigint>")
 
 
 def near(size_a, bins_a, size_b, bins_b, percent: int) -> np.ndarray:
     """Which pairs of rows can still reach the limit, by their sizes and bins."""
-    apart = np.abs(bins_a.astype(np.int32) - bins_b).sum(axis=-1)
+    apart = np.abs(bins_a.astype(np.int16) - bins_b).sum(axis=-1, dtype=np.int64)
     total = size_a + size_b
     ratio = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
     return ratio & ((100 + percent) * apart <= (100 - percent) * total)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, BINS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def reachable(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that the fine bins don't rule out."""
+    a = facts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("fine").alias("fine_a"))
+    b = facts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("fine").alias("fine_b"))
+
+    def run(batches):
+        for batch in small_batches(batches):
+            sizes = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            bins = (matrix(batch.column(c)) for c in ("fine_a", "fine_b"))
+            keep = near(*(x for pair in zip(sizes, bins) for x in pair), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a bigint, b bigint")
 
 
 def overlapping(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -215,32 +236,23 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str =
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(describe(docs, n, percent))
-    copies = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("a")).join(sets.select("print", F.col("id").alias("b")), "print")
+    smallest = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("a"))
+    copies = smallest.join(sets.select("print", F.col("id").alias("b")), "print").where("a < b")
 
     key = Window.partitionBy("key")
     blocks = sets.select("id", F.explode("keys").alias("key"))
     shared = blocks.select("key", "id", F.count("*").over(key).alias("n"), F.min("id").over(key).alias("least")).where("n > 1")
     shared = stored(shared)
-    facts = sets.where("keys is not null and size > 0").select("id", "size", "bins").dropDuplicates(["id"])
+    facts = sets.where("keys is not null and size > 0").dropDuplicates(["id"]).select("id", "size", "bins", "fine")
 
     firsts = shared.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    one = facts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bins").alias("bins_a"))
-    two = facts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("bins").alias("bins_b"))
-
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                sizes = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
-                keep = near(sizes[0], matrix(batch.column("bins_a")), sizes[1], matrix(batch.column("bins_b")), percent)
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    firsts = stored(firsts.join(one, "a").join(two, "b").mapInArrow(run, "a bigint, b bigint"))
+    firsts = stored(reachable(firsts, facts, percent))
     links = stored(overlapping(docs, firsts, n, percent).union(copies.select("a", "b")))
     found = stored(components(links))
 
-    named = shared.join(facts, "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    named = shared.join(facts.drop("fine"), "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
-    rest = stored(across_components(named, percent))
+    rest = stored(reachable(across_components(named, percent), facts, percent))
     more = overlapping(docs, rest, n, percent)
     found = components(links.union(more))
     return (
