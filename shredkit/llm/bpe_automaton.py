@@ -8,8 +8,8 @@ arc ``right``, and every state with an arc ``left`` gains the arc ``whole``, whi
 original by one missing arc, so each state is stored as that difference.  A transition is
 looked up through the differences once and then kept in a table.
 
-A pre-split word is encoded in one pass over its characters: at each position the table tells
-which token can follow, and for each prefix only one can.  Decoding emits the arc labels.
+Every prefix of a pre-split word has one last token: the only one that the table lets follow the
+last token of what lies before it.  A word is encoded by looking these up.  Decoding emits the arc labels.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shredkit.llm.batches import small_batches
-from shredkit.llm.pieces import TextEncoder
+from shredkit.llm.pieces import ALPHABET, TextEncoder
 
 TABLE_ENTRIES = 1_000_000  # transitions kept in memory; others are looked up again
+LONG_WORD = 64
 
 
 class Automaton:
@@ -49,7 +50,9 @@ class Automaton:
             self.target[left] = rank
             self.target[whole] = after
         self.table: dict[int, bool] = {}
+        self.ends: dict[str, int] = {}  # last labels of words and their beginnings, which many words share
         self.size = size
+        self.lengths = {i: len(token) for token, i in vocab.items()}
         self.starts = {token[:i] for token in vocab for i in range(1, len(token) + 1)}
 
     def follows(self, state: int, label: int) -> bool:
@@ -75,10 +78,33 @@ class Automaton:
 
     def encode(self, word: str) -> list[int]:
         """The only path from the start whose labels spell ``word``."""
+        if len(word) > LONG_WORD:
+            return self._encode_long(word)
+        if len(self.ends) >= TABLE_ENTRIES // 4:
+            self.ends.clear()
+        out = []
+        while word:
+            label = self._last(word)
+            out.append(label)
+            word = word[: -self.lengths[label]]
+        return out[::-1]
+
+    def _last(self, word: str) -> int:
+        """The last label on the path that spells ``word``: the one that can follow the path before it."""
+        label = self.ends.get(word)
+        if label is None:
+            for i in range(len(word)):
+                label = self.vocab.get(word[i:])
+                if label is not None:
+                    state = self.target[self._last(word[:i])] if i else 0
+                    if self.follows(state, label):
+                        break
+            self.ends[word] = label
+        return label
+
+    def _encode_long(self, word: str) -> list[int]:
+        """The same from left to right, in time proportional to the length."""
         end = len(word)
-        whole = self.vocab.get(word)
-        if whole is not None and self.follows(0, whole):
-            return [whole]
         last, states = [-1] * (end + 1), [-1] * (end + 1)
         came = [0] * (end + 1)
         states[0] = 0
@@ -113,17 +139,15 @@ class Codec:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.automaton = Automaton(spec["model"]["vocab"], merges)
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.texts = TextEncoder(self._unit, {text: (i,) for text, i in added.items()})
-        # the alphabet writes each byte as one character: printable ones as themselves, others from U+0100 on
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        special = {text: (i,) for text, i in added.items()}
+        self.texts = TextEncoder(
+            self._unit, lambda word: tuple(self.automaton.encode(word)), lambda parts: tuple(chain.from_iterable(parts)), special
+        )
+        byte_of = {ALPHABET.get(b, chr(b)): b for b in range(256)}
         self.labels = {i: bytes(byte_of[c] for c in token) for token, i in self.automaton.vocab.items()}
         self.labels |= {i: text.encode() for text, i in added.items()}
 
     def _unit(self, unit: str) -> tuple[int, ...]:
-        if unit.isascii() and unit[1:].isalpha() and unit[0] == " ":
-            return tuple(self.automaton.encode("\u0120" + unit[1:]))
         return tuple(i for word, _ in self.split(unit) for i in self.automaton.encode(word))
 
     def encode(self, text: str | None) -> list[int]:

@@ -11,9 +11,16 @@ import re
 from collections.abc import Callable
 from typing import Any
 
+# what a byte-level tokenizer splits off in Latin text without apostrophes; other units are left to the library
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[!-&(-/:-@\[-`{{-~]+|\n(?!\s)")
 SPACE_RUN = re.compile(r" \s")
 UNIT_START = re.compile(r" (?=\S)")
 
+# the alphabet writes each byte as one character: printable ones as themselves, others from U+0100 on
+_HIDDEN = [*range(33), *range(127, 161), 173]
+ALPHABET = {byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
+
 
 class Units(dict):
     """Results by unit, computed when first asked for; at most ``limit`` stay in memory."""
@@ -33,13 +40,28 @@ class Units(dict):
 class TextEncoder:
     """Results of ``encode`` for a text's units, in order.
 
+    ``join`` makes a unit's result from those of its pieces, which are remembered too;
+    ``encode_piece`` gets each in the tokenizer's alphabet, one character for every byte.
     ``special`` maps strings that the tokenizer treats as one token, whatever surrounds
     them, to their results.
     """
 
-    def __init__(self, encode: Callable[[str], Any], special: dict[str, Any], limit: int = 700_000):
-        self.first = Units("", encode, limit // 10)
-        self.later = Units(" ", encode, limit)
+    def __init__(
+        self,
+        encode: Callable[[str], Any],
+        encode_piece: Callable[[str], Any],
+        join: Callable[[list], Any],
+        special: dict[str, Any],
+        limit: int = 500_000,
+    ):
+        known = Units("", lambda piece: encode_piece(piece.encode().decode("latin-1").translate(ALPHABET)), limit)
+
+        def unit(text: str) -> Any:
+            pieces = PIECE.findall(text)
+            return join([known[p] for p in pieces]) if sum(map(len, pieces)) == len(text) else encode(text)
+
+        self.first = Units("", unit, limit // 10)
+        self.later = Units(" ", unit, limit)
         self.special = special
         self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 

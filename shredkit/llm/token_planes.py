@@ -48,8 +48,11 @@ def encoder(path: str) -> TextEncoder:
     def encode(unit: str) -> bytes:
         return np.array(tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_piece(piece: str) -> bytes:
+        return np.array([token.id for token in tokenizer.model.tokenize(piece)], "<u4").tobytes()
+
     added = {t.content: encode(t.content) for t in tokenizer.get_added_tokens_decoder().values()}
-    return TextEncoder(encode, added)
+    return TextEncoder(encode, encode_piece, b"".join, added)
 
 
 def write_planes(
