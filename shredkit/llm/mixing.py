@@ -77,7 +77,8 @@ def mix(
     ``size`` is the document's number of words.  ``shards`` names the shard of each time the
     document is taken: none if it is left out, more than one if it is repeated.  ``weights`` go
     to the sources in code-point order, NULL last, over and over.  A run with the same documents
-    and ``seed`` draws the same mix.  Rows that repeat an id are drawn alike.  A NULL text has no
+    and ``seed`` draws the same mix.  Documents are taken whole, so a source stays below its target
+    by less than the smallest document that no longer fits.  Rows that repeat an id are drawn alike.  A NULL text has no
     words.  The driver holds one row per source, and one number per source and shard.
     """
     spark = docs.sparkSession

@@ -3,8 +3,8 @@
 Lines are normalised and hashed, and the distinct documents that hold each line are counted per
 host.  Lines above the limit are site furniture; a document left with little text once they are
 removed is rejected.  Copies of one document share all of their lines without any of these
-being furniture: documents therefore count as distinct by a fingerprint of their lines, and a
-line counts as furniture only if its documents mostly differ.
+being furniture: documents therefore count as distinct by the longest of their other lines, and
+a line counts as furniture only if its documents mostly differ.
 """
 
 from __future__ import annotations
@@ -105,8 +105,11 @@ def judge(
             lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words")),
         ).alias("lines"),
     )
+    held = lines.select("host", F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.struct(x["words"].alias("words"), x["line"].alias("line")))), asc=False).alias("held"))
+    longest, second = F.get("held", F.lit(0))["line"], F.get("held", F.lit(1))["line"]
     shared = (
-        lines.select("host", F.array_min(F.transform("lines", lambda x: x["line"])).alias("print"), F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+        held.select("host", longest.alias("longest"), second.alias("second"), F.explode("held.line").alias("line"))
+        .select("host", "line", F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest")).alias("print"))
         .groupBy("host", "line", "print")
         .agg(F.count("*").alias("docs"))
         .groupBy("host", "line")
