@@ -4,14 +4,15 @@ A path is a tuple of field names from the root, with ``"*"`` for a list element;
 root is ``()``.  Discovery walks the documents one level per Spark job: each level
 explodes the objects and lists of the previous one and aggregates ``(path, kind,
 storage type)`` with a partial (map-side) aggregation, so only one row per distinct path
-reaches Spark's driver.  The walk stops when a level holds no containers, and raises when the
-depth or the number of distinct paths passes a limit (objects used as dictionaries would
-otherwise make unbounded schemas).
+reaches Spark's driver.  The walk stops when a level holds no containers.  A caller may set limits
+to the depth and to the number of distinct paths, beyond which it raises (objects used as
+dictionaries make very large schemas).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,6 @@ from pyspark.sql import types as T
 
 from shredkit.functions.values import as_map, part_exprs, values_for
 
-MAX_DEPTH = 64
-MAX_PATHS = 100_000
-
 SHAPE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.ArrayType(T.StringType(), False), False),
@@ -128,8 +126,8 @@ def discover_shape(
     typed: bool = True,
     numbers: str = "string",
     doc_col: str = "doc",
-    max_depth: int = MAX_DEPTH,
-    max_paths: int = MAX_PATHS,
+    max_depth: int | None = None,
+    max_paths: int | None = None,
 ) -> Shape:
     """Discover the shape of the documents in ``docs[doc_col]`` (root objects).
 
@@ -140,8 +138,8 @@ def discover_shape(
     rows: list[ShapeRow] = []
     previous: DataFrame | None = None
     levels = document_values(docs, typed, numbers, doc_col)
-    for depth in range(max_depth + 2):
-        if depth > max_depth:
+    for depth in count():
+        if max_depth is not None and depth > max_depth:
             raise ValueError(f"documents nest deeper than {max_depth} levels")
         level = next(levels)
         if depth > 0:
@@ -162,7 +160,7 @@ def discover_shape(
                     r["max_len"] if r["kind"] == "list" else None,
                 )
             )
-        if len(rows) > max_paths:
+        if max_paths is not None and len(rows) > max_paths:
             raise ValueError(f"documents hold more than {max_paths} distinct (path, kind) pairs")
         if not any(r["kind"] in ("object", "list") for r in found):
             break

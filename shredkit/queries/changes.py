@@ -13,7 +13,7 @@ from shredkit.operators import profile
 from shredkit.operators.shred import shred
 from shredkit.plans.family import known_plan, plan_family
 from shredkit.plans.shape import Shape, discover_shape
-from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, lines, ncl_docs, table
+from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, ncl_docs, table
 from shredkit.session import work_dir
 from shredkit.sinks.files import StagedOutput
 
@@ -43,7 +43,7 @@ def class_number(text) -> F.Column:
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every key from the feed: latest event wins, removals delete."""
-    latest = chg.latest_events(lines(spark, data_dir, CHANGES)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = chg.latest_events(table(spark, data_dir, CHANGES)).persist(StorageLevel.MEMORY_AND_DISK)
     live = latest.where(F.col("op") != chg.REMOVE_OP)
     docs = live.select(KEY, "event_id", "event_time", F.parse_json("image").alias("doc"))
     shape = discover_shape(docs, typed=True, numbers="string")
@@ -65,7 +65,7 @@ def _snapshot_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usable event per key, with the image parsed."""
-    latest = chg.latest_events(lines(spark, data_dir, CHANGES))
+    latest = chg.latest_events(table(spark, data_dir, CHANGES))
     return latest.select(KEY, "op", F.parse_json("image").alias("doc")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -143,7 +143,7 @@ def class_counts_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__country").alias("country"), KEY, class_number(F.col("code")).alias("class_no")
     ).where(F.col("class_no").isNotNull())
     counts = ncl.groupBy("country", "class_no").agg(F.count_distinct(KEY).alias("trademarks"))
-    classes = F.broadcast(table(spark, data_dir, CLASSES).select("class_no", "kind", "heading"))
+    classes = table(spark, data_dir, CLASSES).select("class_no", "kind", "heading")
     return counts.join(classes, "class_no", "left").select(
         "country", F.col("class_no").cast("int"), "kind", "heading", "trademarks"
     )

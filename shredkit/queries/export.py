@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators import profile
-from shredkit.queries.common import NCL_DOCS, export_docs, lines, parsed_export, parsed_ncl, table
+from shredkit.operators.shred import shred
+from shredkit.plans.family import known_plan
+from shredkit.queries.common import KEY, NCL_DOCS, ROOT, export_docs, parsed_export, parsed_ncl, table
 from shredkit.sources.lines import is_blank, json_object_status, line_counts, strip_envelope
 from shredkit.sinks.files import write_rejected
 from shredkit.session import work_dir
@@ -36,7 +38,7 @@ def classify_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of at least 35 code points: the payload inside the envelope and whether it is one object."""
-    src = lines(spark, data_dir, "tm_export")
+    src = table(spark, data_dir, "tm_export")
     payload = strip_envelope(F.col("value"))
     staged = src.where(F.char_length("value") >= 35).select("line_id", payload.alias("payload"))
     _, is_object, _ = json_object_status(F.col("payload"))
@@ -45,7 +47,7 @@ def scan_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_plain_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank class-term lines and whether each holds exactly one JSON object."""
-    src = lines(spark, data_dir, NCL_DOCS).where(~is_blank(F.col("value")))
+    src = table(spark, data_dir, NCL_DOCS).where(~is_blank(F.col("value")))
     _, is_object, _ = json_object_status(F.col("value"))
     return src.select("line_id", is_object.alias("is_object"))
 
@@ -131,3 +133,23 @@ def sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current line of every key: highest version, then later file, then line id."""
     return profile.latest_per_key(export_docs(spark, data_dir, persist=False))
+
+
+def stale_export_lines(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Right lines exported more than ``days`` days after their record last changed, and how long after.
+
+    Lines whose ``last_modified`` is not a real UTC time written as ``2024-05-01T10:00:00Z`` are left out.
+    """
+    plan = known_plan(ROOT, KEY, {(): {"last_modified": "string"}})
+    docs = export_docs(spark, data_dir, persist=False)
+    rows = shred(docs, ROOT, KEY, typed=True, extra=["line_id", "export_file", "exported_at"], plan=plan)[ROOT]
+    written = F.when(F.col("last_modified").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"), F.col("last_modified"))
+    timed = rows.withColumn("last_modified", written.try_cast("timestamp"))
+    delay = F.unix_micros("exported_at") - F.unix_micros("last_modified")
+    return timed.where(delay > days * 86_400_000_000).select(
+        "line_id",
+        "export_file",
+        F.col(KEY).alias("trademark_id"),
+        "last_modified",
+        F.floor(delay / 1_000_000).cast("bigint").alias("delay_seconds"),
+    )

@@ -23,8 +23,8 @@ from shredkit.queries.common import (
     ROOT,
     export_docs,
     export_shape,
-    lines,
     parsed_export,
+    table,
 )
 from shredkit.queries.documents import NAMED_LISTS, NAMED_OBJECTS, ROWID_FIELD, split_named_outputs
 from shredkit.session import work_dir
@@ -41,7 +41,7 @@ def _report(spark: SparkSession, report: JobReport) -> DataFrame:
 
 def shred_export_job(spark: SparkSession, data_dir: str, fmt: str, out: str | None = None) -> JobReport:
     """Shred the typed export into ``<out>/<table_name>`` folders in ``fmt``."""
-    src = lines(spark, data_dir, EXPORT).select("value")
+    src = table(spark, data_dir, EXPORT).select("value")
     return run_lines(src, ROOT, KEY, out or work_dir(spark, f"shred-{fmt}"), typed=True, fmt=fmt)
 
 
@@ -57,7 +57,7 @@ def shred_typed_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_plain_json_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The plain class-term job: the ``ans`` family written as JSON lines."""
-    src = lines(spark, data_dir, NCL_DOCS).select("value")
+    src = table(spark, data_dir, NCL_DOCS).select("value")
     report = run_lines(src, PLAIN_ROOT, PLAIN_KEY, out or work_dir(spark, "shred-plain"), typed=False)
     return _report(spark, report)
 

@@ -216,3 +216,25 @@ def test_version_conflicts_match_brute_force(spark, data_root):
     want = {k: len(v) for k, v in groups.items() if len(v) > 1}
     got = {(r["trademark_id"], r["version"]): r["documents"] for r in docq.version_conflicts(spark, d).collect()}
     assert got == want
+
+
+def test_stale_export_lines(spark, data_root):
+    """Judge every right line by its own text and time."""
+    import datetime as dt
+    import json
+
+    from shredkit.queries import export
+
+    small_dir = f"{data_root}/sf0.01"
+    rows = {r.line_id: r for r in export.stale_export_lines(spark, small_dir).collect()}
+    right = {r.line_id for r in export.classify_lines(spark, small_dir).where("status = 'right'").collect()}
+    want = {}
+    for r in spark.read.parquet(f"{small_dir}/tm_export.parquet").selectExpr("line_id", "value", "unix_seconds(exported_at) s").collect():
+        if r.line_id in right:
+            changed = json.loads(r.value[32:-3]).get("last_modified") or {}
+            text = next(iter(changed.values()), None)
+            if text:
+                delay = r.s - int(dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc).timestamp())
+                if delay > 7 * 86400:
+                    want[r.line_id] = delay
+    assert want and {i: r.delay_seconds for i, r in rows.items()} == want
