@@ -9,7 +9,8 @@ Two document models share one interface:
 
 A value's *kind* is one of ``string``, ``number``, ``boolean``, ``null``, ``object`` or
 ``list``.  Its *storage type* says how a scalar lands in a flat column: ``text``, ``int``,
-``num`` (any other number) or ``bool``.
+``num`` (any other number) or ``bool``.  Shape discovery tells exact decimals from other
+numbers by their type, such as ``decimal(5,2)``.
 
 Values are read in stages: :func:`part_exprs` gives helper columns per value column (for
 typed values the wrapper's tag and payload, computed once), and the expression methods
@@ -122,6 +123,16 @@ def number_text_stype_sql(text: str) -> str:
     )
 
 
+def number_type_sql(x: str) -> str:
+    """``decimal(p,s)`` for a number, or text that spells one, of up to 38 digits without exponent; else ``num``."""
+    parsed = f"schema_of_variant(try_parse_json(try_variant_get({x}, '$', 'string')))"
+    own = f"schema_of_variant({x})"
+    return (
+        f"CASE WHEN {own} LIKE 'DECIMAL%' THEN lower({own}) "
+        f"WHEN {own} = 'STRING' AND {parsed} LIKE 'DECIMAL%' THEN lower({parsed}) ELSE 'num' END"
+    )
+
+
 def bare_kind(v: Column) -> Column:
     """Kind of an ordinary JSON value."""
     return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(_bare_kind_col(v))
@@ -156,6 +167,9 @@ class PlainValues:
     def _object_sql(self, c: str) -> str:
         return ident(c)
 
+    def _scalar_sql(self, c: str) -> str:
+        return ident(c)
+
     def _list_sql(self, c: str) -> str:
         return f"try_cast({ident(c)} AS array<variant>)"
 

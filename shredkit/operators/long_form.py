@@ -30,8 +30,9 @@ ELEMENT_STYPES = {"string_field": ("text",), "number_field": ("int", "num"), "bo
 
 
 class _Gen:
-    def __init__(self, plan: FamilyPlan):
+    def __init__(self, plan: FamilyPlan, own_types: bool = False):
         self.plan = plan
+        self.own_types = own_types
         self.typed = plan.typed
         self.names = itertools.count()
 
@@ -92,6 +93,8 @@ class _Gen:
         )
 
     def convert(self, s: str, dtype: str) -> str:
+        if self.own_types:
+            return self.scalar(s)
         return f"try_variant_get({self.scalar(s)}, '$', {sql_string(dtype)})"
 
     # Rows.
@@ -111,7 +114,7 @@ class _Gen:
                     f"CASE WHEN {kind} IN ('string', 'number', 'boolean') AND ({self.stype(s)}) IN ({wanted}) "
                     f"THEN {self.convert(s, c.dtype)} END"
                 )
-            parts.append(f"{sql_string(c.name)}, CAST({value} AS {c.dtype})")
+            parts.append(f"{sql_string(c.name)}, CAST({value} AS {'variant' if self.own_types else c.dtype})")
         return f"named_struct({sql_string('table_name')}, {sql_string(t.name)}, 'record', to_json(named_struct({', '.join(parts)})))"
 
     def rows(self, t: TablePlan, s: str | None, obj: str, kind: str, keys: list[tuple[str, str]]) -> str:
@@ -148,9 +151,15 @@ class _Gen:
         return f"CASE WHEN {kind} = 'object' THEN {self.bind(field_sql(obj, c.step), body)} END"
 
 
-def long_form(docs: DataFrame, plan: FamilyPlan, key_col: str = "root_key", doc_col: str = "doc") -> DataFrame:
-    """``table_name, record`` for every row of every table, one generator per document."""
-    gen = _Gen(plan)
+def long_form(
+    docs: DataFrame, plan: FamilyPlan, key_col: str = "root_key", doc_col: str = "doc", own_types: bool = False
+) -> DataFrame:
+    """``table_name, record`` for every row of every table, one generator per document.
+
+    With ``own_types`` each value keeps the type that its document gives it, so that a record
+    does not depend on which other documents are at hand.
+    """
+    gen = _Gen(plan, own_types)
     root = plan.tables[plan.root]
     keys = [(plan.key, f"CAST({ident(key_col)} AS string)")]
     sql = _root_rows(gen, root, ident(doc_col), keys)

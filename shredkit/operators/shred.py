@@ -59,8 +59,7 @@ def _cols(names: list[str]) -> list[Column]:
 
 
 def _convert_sql(values, c: str, dtype: str) -> str:
-    scalar = values._scalar_sql(c) if values.typed else ident(c)
-    return f"try_variant_get({scalar}, '$', {sql_string(dtype)})"
+    return f"try_variant_get({values._scalar_sql(c)}, '$', {sql_string(dtype)})"
 
 
 ELEMENT_STYPES = {"string_field": ["text"], "number_field": ["int", "num"], "boolean_field": ["bool"]}

@@ -10,17 +10,22 @@ Rules (any depth, typed and plain alike):
 * child rows carry the root key plus one INT ``<field>_row`` per enclosing list, from 0;
   an ordinal whose name is already in the chain gets ``_2``, ``_3``, ...;
 * scalar list elements fill ``string_field``, ``number_field`` or ``boolean_field``;
-* a child field named like a key column becomes ``<name>_src``;
+* a field named like a key column becomes ``<name>_src``;
+* columns are told apart ignoring case: of names that are then equal, those after the first in
+  sorted order, fields before element columns, get ``_2``, ``_3``, ...;
 * two paths whose table names are equal, also ignoring case, are an error naming both.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from shredkit.plans.shape import Shape
 
 ELEMENT_COLUMNS = {"text": "string_field", "int": "number_field", "num": "number_field", "bool": "boolean_field"}
+MAX_DIGITS = 38
+LONG_DIGITS = 19
 LIST_FIELD = "list_field"
 
 
@@ -46,7 +51,10 @@ def table_name(root: str, tpath: tuple[str, ...]) -> str:
 
 
 def merge_stypes(stypes: set[str]) -> str:
-    """The Spark type of a column holding values of these storage types."""
+    """The Spark type of a column holding values of these storage types.
+
+    Numbers stay exact while 38 digits hold them all: BIGINT, then DECIMAL, then DOUBLE.
+    """
     s = {t for t in stypes if t}
     if not s or s == {"text"}:
         return "string"
@@ -54,9 +62,14 @@ def merge_stypes(stypes: set[str]) -> str:
         return "boolean"
     if s == {"int"}:
         return "bigint"
-    if s <= {"int", "num"}:
+    if s & {"text", "bool"}:
+        return "string"
+    if "num" in s:
         return "double"
-    return "string"
+    sizes = [tuple(map(int, re.findall(r"-?\d+", t))) for t in s - {"int"}]
+    scale = max(0, *(scale for _, scale in sizes))
+    whole = max(LONG_DIGITS if "int" in s else 1, *(digits - scale for digits, scale in sizes))
+    return f"decimal({whole + scale},{scale})" if whole + scale <= MAX_DIGITS else "double"
 
 
 @dataclass
@@ -103,11 +116,14 @@ class FamilyPlan:
         return sorted(self.tables.values(), key=lambda t: (len(t.tpath), t.name))
 
 
-def _unique(name: str, taken: list[str]) -> str:
-    if name not in taken:
+def _unique(name: str, taken: list[str], avoid: list[str] = ()) -> str:
+    """``name``, numbered if it equals a taken one ignoring case; a numbered name is none of ``avoid`` either."""
+    used = {t.lower() for t in taken}
+    if name.lower() not in used:
         return name
+    used |= {a.lower() for a in avoid}
     i = 2
-    while f"{name}_{i}" in taken:
+    while f"{name}_{i}".lower() in used:
         i += 1
     return f"{name}_{i}"
 
@@ -137,7 +153,7 @@ def plan_family(shape: Shape, root: str, key: str) -> FamilyPlan:
         if r.kind in ("string", "number", "boolean", "null") and path:
             if path[-1] == "*":
                 if r.kind != "null":
-                    col = ELEMENT_COLUMNS[r.stype]
+                    col = ELEMENT_COLUMNS.get(r.stype, "number_field")  # decimals too
                     element_stypes.setdefault((table_path(path), col), set()).add(r.stype)
             else:
                 owner = table_path(path[:-1])
@@ -183,24 +199,20 @@ def plan_family(shape: Shape, root: str, key: str) -> FamilyPlan:
             continue
         if not tp and fname == key:
             continue  # the root key column is the key text itself
-        name = fname if fname not in plan.keys else _unique(f"{fname}_src", plan.keys)
+        name = f"{fname}_src" if fname.lower() in {k.lower() for k in plan.keys} else fname
         plan.columns.append(ColumnPlan(name, fname, "field", merge_stypes(stypes)))
     for (tp, col), stypes in sorted(element_stypes.items()):
         plan = tpaths.get(tp)
         if plan is None:
             continue
-        name = col if col not in plan.keys else _unique(f"{col}_src", plan.keys)
+        name = f"{col}_src" if col in {k.lower() for k in plan.keys} else col
         plan.columns.append(ColumnPlan(name, None, col, merge_stypes(stypes)))
 
     for plan in tpaths.values():
-        seen: dict[str, str] = {}
-        for c in plan.keys + [c.name for c in plan.columns]:
-            low = c.lower()
-            if low in seen:
-                raise ValueError(
-                    f"table {plan.name!r} has columns {seen[low]!r} and {c!r} that differ only in case"
-                )
-            seen[low] = c
+        wanted, taken = [c.name for c in plan.columns], list(plan.keys)
+        for c in plan.columns:
+            c.name = _unique(c.name, taken, wanted)
+            taken.append(c.name)
 
     tables = {p.name: p for p in sorted(tpaths.values(), key=lambda p: (len(p.tpath), p.name))}
     return FamilyPlan(root, key, shape.typed, shape.numbers, tables)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shredkit.functions.values import as_map, part_exprs, values_for
+from shredkit.functions.values import as_map, number_type_sql, part_exprs, values_for
 
 SHAPE_SCHEMA = T.StructType(
     [
@@ -70,8 +70,9 @@ def describe_values(df: DataFrame, values, c: str, numbers: str, keep: list[str]
         *part_exprs(values, [c]),
         values.kind(c).alias("kind"),
         F.expr(f"CASE WHEN kind IN ('string', 'number', 'boolean') THEN {values._stype_sql(c, numbers)} END").alias(
-            "stype"
+            "__st"
         ),
+        F.expr(f"CASE WHEN __st = 'num' THEN {number_type_sql(values._scalar_sql(c))} ELSE __st END").alias("stype"),
         F.expr(f"CASE WHEN kind = 'object' THEN {values._object_sql(c)} END").alias("obj"),
         F.expr(f"CASE WHEN kind = 'list' THEN {values._list_sql(c)} END").alias("arr"),
     ).select(*keep, "kind", "stype", "obj", "arr")
@@ -160,7 +161,7 @@ def discover_shape(
                     r["max_len"] if r["kind"] == "list" else None,
                 )
             )
-        if max_paths is not None and len(rows) > max_paths:
+        if max_paths is not None and len({(r.path, r.kind) for r in rows}) > max_paths:
             raise ValueError(f"documents hold more than {max_paths} distinct (path, kind) pairs")
         if not any(r["kind"] in ("object", "list") for r in found):
             break

@@ -37,6 +37,14 @@ def _table(family: Family, name: str, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def _as_text(family: Family, name: str, columns: list[str]) -> Family:
+    """Read ``columns`` of a table as the documents spell them, also where all values are numbers."""
+    for c in family.plan.tables[name].columns if name in family.plan.tables else ():
+        if c.name in columns:
+            c.dtype = "string"
+    return family
+
+
 def shred_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trademark family's catalog: rows and sorted column names per non-empty table."""
     return catalog(export_family(spark, data_dir))
@@ -178,7 +186,7 @@ def plain_root_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``ans`` root table; ``class_no`` is widened to text where numbers and strings mix."""
     cols = {"ans_id": "string", "class_no": "string", "edition": "string", "lang": "string", "label": "string",
             "active": "boolean"}
-    return _table(ncl_family(spark, data_dir), "ans", cols)
+    return _table(_as_text(ncl_family(spark, data_dir), "ans", ["class_no"]), "ans", cols)
 
 
 def plain_terms_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,7 @@ def plain_terms_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = family.tables["ans_terms"]
     dtype = dict(t.dtypes).get("term_id")
     term = F.col("term_id")
-    if dtype == "double":
+    if dtype == "double" or (dtype or "").startswith("decimal"):
         term_id = F.when(term == F.floor(term), term.try_cast("bigint"))
     elif dtype == "bigint":
         term_id = term

@@ -41,7 +41,8 @@ def shred_stream(
     Per batch: lines are classified, counts and rejected lines (with reasons) are
     committed, and right documents are shredded by the batch's own shape into
     ``(table_name, record)`` rows partitioned by table.  Tables and columns first seen
-    late simply appear in later batches' records.
+    late simply appear in later batches' records, and values keep their documents' types, so
+    that records do not depend on how lines fall into batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +56,7 @@ def shred_stream(
         docs = right_documents(parsed).select("root_key", "doc")
         if docs.limit(1).count():
             family = shred(docs, root, key, typed=True)
-            outputs["records"] = long_form(docs, family.plan)
+            outputs["records"] = long_form(docs, family.plan, own_types=True)
         commit_batch(outputs, out, batch_id, partition_by={"records": ["table_name"]})
         parsed.unpersist()
 

@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import enveloped, lines_df
+from shredkit.sources import lines as lines_module
 from shredkit.sources.lines import line_counts, parse_lines
 
 
@@ -60,6 +62,19 @@ def test_typed_line_reasons(spark):
     assert [k for _, _, k in got[:3]] == ["T1", " t2 ", "15"]
 
 
+def test_lax_json_is_not_json(spark):
+    # made-up lines: a raw tab inside a string, and single quotes
+    lines = ['{"ans_id":"1","x":{"y":"a\tb"}}', "{'ans_id':'1'}", '{"ans_id":"1","x":{"y":1,"y":2}}']
+    assert [r for _, r, _ in statuses(spark, lines, "ans_id", typed=False)] == ["not_json", "not_json", "repeated_field"]
+
+
+def test_large_document_that_cannot_be_held_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr(lines_module, "LARGE_DOCUMENT", 20)
+    assert statuses(spark, ['{"ans_id":"1","x":"' + "y" * 50 + '"}'], "ans_id", typed=False)[0][0] == "right"
+    with pytest.raises(Exception, match="too large for VARIANT"):
+        statuses(spark, ['{"ans_id":"1","x":1,"x":2,"y":3}'], "ans_id", typed=False)
+
+
 def test_envelope_never_matters(spark):
     doc = '{"trademark_id":{"s":"K"}}'
     lines = ["x" * 32 + doc + "abc", "{" * 32 + doc + "}}}", enveloped(doc)]

@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,49 @@ def test_odd_field_names(spark):
     assert rows(fam["trademark_src"], ["m"]) == [("inner",)]
 
 
+def plain_family(spark, docs):
+    parsed = parse_lines(lines_df(spark, docs), "ans_id", typed=False)
+    return shred(right_documents(parsed), "ans", "ans_id", typed=False)
+
+
+def test_numbers_stay_exact(spark):
+    big = 12345678901234567890123
+    typed = typed_family(spark, [f'{{"trademark_id":{{"s":"{i}"}},"score":{n}}}' for i, n in enumerate([big, 0.5, 7, 100.0])])
+    plain = plain_family(spark, [f'{{"ans_id":{i},"score":{n}}}' for i, n in enumerate([big, 0.5, 7, 100.0])])
+    for df in (typed["trademark"], plain["ans"]):
+        assert rows(df, ["score"]) == [(Decimal("0.5"),), (Decimal(7),), (Decimal(100),), (Decimal(big),)]
+    quoted = typed_family(
+        spark, [f'{{"trademark_id":{{"s":"{i}"}},"fee":{{"n":"{n}"}}}}' for i, n in enumerate([big, 0.5])], numbers="number"
+    )
+    assert rows(quoted["trademark"], ["fee"]) == [(Decimal("0.5"),), (Decimal(big),)]
+    # beyond 38 digits only a double holds both
+    assert rows(plain_family(spark, ['{"ans_id":1,"x":1e300}', '{"ans_id":2,"x":2}'])["ans"], ["x"]) == [(2.0,), (1e300,)]
+
+
+def test_names_equal_but_for_case_become_two_columns(spark):
+    docs = ['{"ans_id":1,"Name":"a"}', '{"ans_id":2,"name":"b","ANS_ID":"c"}']
+    got = plain_family(spark, docs)["ans"]
+    assert sorted(got.columns) == ["ANS_ID_src", "Name", "ans_id", "name_2"]
+    assert {(r["Name"], r["name_2"], r["ANS_ID_src"]) for r in got.collect()} == {("a", None, None), (None, "b", "c")}
+
+
+def test_field_named_like_an_element_column(spark):
+    got = plain_family(spark, ['{"ans_id":1,"l":["x",{"string_field":"y"}]}'])["ans_l"]
+    assert [(r["string_field"], r["string_field_2"]) for r in got.orderBy("l_row").collect()] == [(None, "x"), ("y", None)]
+
+
+def test_records_with_own_types_do_not_depend_on_other_documents(spark):
+    from shredkit.operators.long_form import long_form
+
+    def records(docs):
+        parsed = right_documents(parse_lines(lines_df(spark, [enveloped(d) for d in docs]), "trademark_id"))
+        plan = shred(parsed, "trademark", "trademark_id").plan
+        return [tuple(r) for r in long_form(parsed, plan, own_types=True).collect()]
+
+    docs = [f'{{"trademark_id":{{"s":"{i}"}},"score":{n},"l":{{"l":[{n}]}}}}' for i, n in enumerate(["5", '"x"', "0.25"])]
+    assert sorted(records(docs)) == sorted(r for d in docs for r in records([d]))
+
+
 def _compare_with_reference(spark, data_dir):
     lines = spark.read.parquet(os.path.join(data_dir, "tm_export.parquet")).select("line_id", "value")
     expected = {}
