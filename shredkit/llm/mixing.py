@@ -19,6 +19,7 @@ from shredkit.session import work_dir
 
 BLOCK_DOCS = 256
 SHARD_BLOCKS = 64
+BROADCAST_SOURCES = 10_000
 
 
 def targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -96,6 +97,8 @@ def mix(
         passes = min(int(most), int(goal // s["size"])) if s["size"] else 0
         rows.append((s["source"], math.ceil(s["docs"] / BLOCK_DOCS), s["size"], goal, passes, goal - passes * s["size"]))
     plan = spark.createDataFrame(rows, "source string, blocks bigint, source_size bigint, target double, passes int, rest double")
+    if len(rows) <= BROADCAST_SOURCES:  # else a shuffle, where adaptive execution splits large sources
+        plan = F.broadcast(plan)
 
     block = F.pmod("place", "blocks").alias("block")
     placed = sized.join(plan, "source").select("source", block, "place", "size")
