@@ -8,17 +8,20 @@ arc ``right``, and every state with an arc ``left`` gains the arc ``whole``, whi
 original by one missing arc, so each state is stored as that difference.  A transition is
 looked up through the differences once and then kept in a table.
 
-Every prefix of a pre-split word has one last token: the only one that the table lets follow the
-last token of what lies before it.  A word is encoded by looking these up.  Decoding emits the arc labels.
+A pre-split word is encoded by the path that spells it, which the table of transitions leaves only
+one of.  Decoding emits the arc labels.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +30,6 @@ from shredkit.llm.batches import small_batches
 from shredkit.llm.pieces import ALPHABET, TextEncoder
 
 TABLE_ENTRIES = 1_000_000  # transitions kept in memory; others are looked up again
-LONG_WORD = 64
 
 
 class Automaton:
@@ -50,10 +52,14 @@ class Automaton:
             self.target[left] = rank
             self.target[whole] = after
         self.table: dict[int, bool] = {}
-        self.ends: dict[str, int] = {}  # last labels of words and their beginnings, which many words share
         self.size = size
-        self.lengths = {i: len(token) for token, i in vocab.items()}
-        self.starts = {token[:i] for token in vocab for i in range(1, len(token) + 1)}
+        made = {token: i for token, i in vocab.items() if len(token) == 1 or self.left[i] >= 0}
+        self.lengths = {i: len(token) for token, i in made.items()}
+        # by beginning of a token, the longest token that it begins with
+        self.longest: dict[str, int] = {}
+        for start in sorted({token[:i] for token in made for i in range(1, len(token) + 1)}, key=len):
+            self.longest[start] = made.get(start, self.longest.get(start[:-1], -1))
+        self.shorter = {i: self.longest.get(token[:-1], -1) for token, i in made.items()}
 
     def follows(self, state: int, label: int) -> bool:
         """Whether ``state`` has an arc ``label``."""
@@ -77,54 +83,42 @@ class Automaton:
             label = self.left[label]
 
     def encode(self, word: str) -> list[int]:
-        """The only path from the start whose labels spell ``word``."""
-        if len(word) > LONG_WORD:
-            return self._encode_long(word)
-        if len(self.ends) >= TABLE_ENTRIES // 4:
-            self.ends.clear()
-        out = []
-        while word:
-            label = self._last(word)
-            out.append(label)
-            word = word[: -self.lengths[label]]
-        return out[::-1]
-
-    def _last(self, word: str) -> int:
-        """The last label on the path that spells ``word``: the one that can follow the path before it."""
-        label = self.ends.get(word)
-        if label is None:
-            for i in range(len(word)):
-                label = self.vocab.get(word[i:])
-                if label is not None:
-                    state = self.target[self._last(word[:i])] if i else 0
-                    if self.follows(state, label):
-                        break
-            self.ends[word] = label
-        return label
-
-    def _encode_long(self, word: str) -> list[int]:
-        """The same from left to right, in time proportional to the length."""
-        end = len(word)
-        last, states = [-1] * (end + 1), [-1] * (end + 1)
-        came = [0] * (end + 1)
-        states[0] = 0
-        vocab, starts, follows, target = self.vocab, self.starts, self.follows, self.target
-        for i in range(end):
-            state = states[i]
-            if state < 0:
-                continue
-            for j in range(i + 1, end + 1):
-                part = word[i:j]
-                if part not in starts:
+        """The only path from the start whose labels spell ``word``.
+
+        Follows the longest label at every place, and steps back where the table allows none.  Only
+        one path leads to each place, so a place left once is never tried again.
+        """
+        longest, shorter, lengths, target, follows = self.longest, self.shorter, self.lengths, self.target, self.follows
+        out: list[int] = []
+        at, end, state, given_up = 0, len(word), 0, set()
+        while at < end:
+            label, to = -1, at + 1
+            while to <= end:
+                found = longest.get(word[at:to])
+                if found is None:
+                    break
+                label = found
+                to += 1
+            while True:
+                while label >= 0 and (at + lengths[label] in given_up or not follows(state, label)):
+                    label = shorter[label]
+                if label >= 0:
                     break
-                label = vocab.get(part)
-                if label is not None and states[j] < 0 and follows(state, label):
-                    last[j], came[j], states[j] = label, i, target[label]
-        out = []
-        while end:
-            out.append(last[end])
-            end = came[end]
-        return out[::-1]
+                given_up.add(at)
+                if not out:
+                    raise ValueError(f"the vocabulary cannot spell {word!r}")
+                last = out.pop()
+                at -= lengths[last]
+                state = target[out[-1]] if out else 0
+                label = shorter[last]
+            out.append(label)
+            at += lengths[label]
+            state = target[label]
+        return out
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class Codec:
@@ -139,22 +133,24 @@ class Codec:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.automaton = Automaton(spec["model"]["vocab"], merges)
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        special = {text: (i,) for text, i in added.items()}
-        self.texts = TextEncoder(
-            self._unit, lambda word: tuple(self.automaton.encode(word)), lambda parts: tuple(chain.from_iterable(parts)), special
-        )
+        special = {text: _packed([i]) for text, i in added.items()}
+        self.texts = TextEncoder(self._unit, lambda word: _packed(self.automaton.encode(word)), b"".join, special)
         byte_of = {ALPHABET.get(b, chr(b)): b for b in range(256)}
         self.labels = {i: bytes(byte_of[c] for c in token) for token, i in self.automaton.vocab.items()}
         self.labels |= {i: text.encode() for text, i in added.items()}
 
-    def _unit(self, unit: str) -> tuple[int, ...]:
-        return tuple(i for word, _ in self.split(unit) for i in self.automaton.encode(word))
+    def _unit(self, unit: str) -> bytes:
+        return _packed([i for word, _ in self.split(unit) for i in self.automaton.encode(word)])
+
+    def pack(self, text: str | None) -> bytes:
+        """The token ids of ``text`` as 32-bit integers."""
+        return b"".join(self.texts(text or ""))
 
     def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(self.texts(text or "")))
+        return memoryview(self.pack(text)).cast("i").tolist()
 
-    def decode(self, ids: list[int] | None) -> str:
-        return b"".join(map(self.labels.__getitem__, ids or ())).decode("utf-8", "replace")
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -173,9 +169,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     kind = docs.schema[0].dataType.simpleString()
 
     def run(batches):
-        encode = codec(tokenizer).encode
+        pack = codec(tokenizer).pack
         for batch in small_batches(batches):
-            ids = pa.array([encode(t) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+            packed = [pack(t) for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
 
     return docs.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
@@ -189,7 +187,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> Da
     def run(batches):
         decode = codec(tokenizer).decode
         for batch in small_batches(batches):
-            texts = pa.array([decode(x) for x in batch.column(1).to_pylist()], pa.string())
+            ids = batch.column(1)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+            flat = ids.flatten().to_numpy(zero_copy_only=False)
+            texts = pa.array([decode(flat[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [id_col, "ids", "decoded"])
 
     return encoded.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")

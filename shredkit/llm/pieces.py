@@ -23,15 +23,22 @@ ALPHABET = {byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
 
 
 class Units(dict):
-    """Results by unit, computed when first asked for; at most ``limit`` stay in memory."""
+    """Results by unit, computed when first asked for.
+
+    At ``limit`` units a new generation begins; what it asks of the one before is moved over, the rest forgotten.
+    """
 
     def __init__(self, prefix: str, encode: Callable[[str], Any], limit: int):
         super().__init__()
         self.prefix, self.encode, self.limit = prefix, encode, limit
+        self.before: dict[str, Any] = {}
 
     def __missing__(self, unit: str) -> Any:
-        found = self.encode(self.prefix + unit)
+        found = self.before.get(unit)
+        if found is None:
+            found = self.encode(self.prefix + unit)
         if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
         self[unit] = found
         return found
@@ -52,7 +59,7 @@ class TextEncoder:
         encode_piece: Callable[[str], Any],
         join: Callable[[list], Any],
         special: dict[str, Any],
-        limit: int = 500_000,
+        limit: int = 300_000,
     ):
         known = Units("", lambda piece: encode_piece(piece.encode().decode("latin-1").translate(ALPHABET)), limit)
 
