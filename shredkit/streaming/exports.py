@@ -97,12 +97,14 @@ def line_counts_stream(
     counts = line_counts(parsed, by=["export_file"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # used twice, and the state step must not run again
         previous = latest_version(spark, out, "by_file")
         merged = batch
         if previous is not None:
             old = spark.read.parquet(previous)
             merged = old.join(batch.select("export_file"), "export_file", "left_anti").unionByName(batch)
         commit_batch({"by_file": merged}, out, batch_id)
+        batch.unpersist()
 
     return (
         counts.writeStream.outputMode("update")
