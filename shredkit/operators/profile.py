@@ -127,6 +127,36 @@ def latest_per_key(docs: DataFrame, key_col: str = "root_key", version: Column |
     return chosen.select("trademark_id", F.col("__b.line_id").alias("line_id"), F.col("__b.version").alias("version"))
 
 
+def version_history(docs: DataFrame, key: str) -> DataFrame:
+    """One row per distinct document of each key, in order, with the root fields that differ from the one before.
+
+    ``docs`` holds ``key, version, line_id, exported_at`` and ``doc`` as JSON text.  Repeated
+    documents are reduced by digest before any are put in order.
+    """
+    canonical = F.to_json(F.parse_json("doc"))  # prints object keys in order
+    versions = (
+        docs.withColumn("doc", canonical)
+        .groupBy(key, F.sha2("doc", 256).alias("digest"))
+        .agg(
+            F.min(F.struct("exported_at", "line_id")).alias("first"),
+            F.max("version").alias("version"),
+            F.count(F.lit(1)).alias("exports"),
+            F.first("doc").alias("doc"),
+        )
+    )
+    order = Window.partitionBy(key).orderBy(F.col("version").asc_nulls_first(), "first")
+    fields = F.transform_values(F.parse_json("doc").cast("map<string,variant>"), lambda _, value: F.to_json(value))
+    placed = versions.withColumn("fields", fields).select(
+        "*", F.row_number().over(order).alias("position"), F.lag("fields").over(order).alias("before")
+    )
+    names = F.array_union(F.map_keys("fields"), F.map_keys("before"))
+    changed = F.filter(names, lambda n: ~F.try_element_at("fields", n).eqNullSafe(F.try_element_at("before", n)))
+    return placed.select(
+        key, "position", "version", "first.line_id", "first.exported_at", "exports", "doc",
+        F.sort_array(changed).alias("changed_fields"),
+    )
+
+
 def fill_rates(family: Family) -> DataFrame:
     """``table_name, column_name, rows, filled`` for every column of every table, one job."""
     parts = []

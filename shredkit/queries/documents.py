@@ -114,3 +114,16 @@ def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct(canonical).alias("documents"))
         .where(F.col("documents") > 1)
     )
+
+
+def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported version of each trademark in version order, with the root fields that changed.
+
+    Lines of one trademark whose documents are equal once tags are removed are one version,
+    which its earliest line stands for; ``exports`` counts its lines.  Versions without an integer number come first.
+    """
+    docs, shape = _docs_and_shape(spark, data_dir)
+    docs = docs.withColumn("version", profile.integer_value(profile.root_text(F.col("doc"), "version")))
+    kept = ["root_key", "version", "line_id", "exported_at"]
+    decoded = docops.decode_documents(docs, shape, numbers="string", keep=kept)
+    return profile.version_history(decoded.withColumnRenamed("root_key", "trademark_id"), "trademark_id")

@@ -238,3 +238,32 @@ def test_stale_export_lines(spark, data_root):
                 if delay > 7 * 86400:
                     want[r.line_id] = delay
     assert want and {i: r.delay_seconds for i, r in rows.items()} == want
+
+
+def test_record_version_history(spark, small_dir):
+    """Group, order and compare the decoded documents one by one."""
+    from shredkit.queries import documents as docq
+
+    texts = {r.line_id: json.loads(r.doc) for r in docq.decode_typed_text(spark, small_dir).collect()}
+    _, right = _right_lines(spark, small_dir)
+    versions = defaultdict(list)
+    for row, _, key in right:
+        versions[key, json.dumps(texts[row["line_id"]], sort_keys=True)].append((row["exported_at"], row["line_id"]))
+    history = defaultdict(list)
+    for (key, doc), lines in versions.items():
+        doc = json.loads(doc)
+        number = doc.get("version")
+        number = int(number) if isinstance(number, str) and re.fullmatch(r"-?\d+", number) else None
+        history[key].append((number is not None, number or 0, min(lines), len(lines), doc))
+    want = {}
+    for key, found in history.items():
+        before = None
+        for position, (_, _, first, exports, doc) in enumerate(sorted(found, key=lambda v: v[:3]), 1):
+            changed = None
+            if before is not None:
+                changed = sorted(f for f in doc.keys() | before.keys() if f not in doc or f not in before or doc[f] != before[f])
+            want[key, position] = (first[1], exports, changed)
+            before = doc
+    rows = docq.record_version_history(spark, small_dir).collect()
+    assert {(r.trademark_id, r.position): (r.line_id, r.exports, r.changed_fields) for r in rows} == want
+    assert sum(r.exports for r in rows) == len(right)
