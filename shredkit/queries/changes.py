@@ -15,7 +15,7 @@ from shredkit.plans.family import known_plan, plan_family
 from shredkit.plans.shape import Shape, discover_shape
 from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, ncl_docs, table
 from shredkit.session import work_dir
-from shredkit.sinks.files import StagedOutput
+from shredkit.sinks.files import StagedOutput, folder_name
 
 # DuckDB reference SQL over the flat tables: distinct events arriving over a day late.
 LATE_CHANGE_EVENTS_SQL = """
@@ -111,17 +111,17 @@ def merged_family(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def merge_shredded_family(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows per table after replacing changed keys' rows in every table of the family.
 
-    All tables of one merge are written to one staging folder and published together,
-    so no key is left half-updated across tables.
+    The tables of one merge are subfolders of one folder, published by a single rename, so a
+    stop at any point leaves all of them on one version.
     """
     tables = merged_family(spark, data_dir)
     staged = StagedOutput(spark, out or work_dir(spark, "family"))
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(staged.staged(name))
-    paths = staged.publish(list(tables))
+        df.write.mode("errorifexists").parquet(f"{staged.staged('family')}/{folder_name(name)}")
+    path = staged.publish(["family"])["family"]
     parts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n, p in paths.items()
+        spark.read.parquet(f"{path}/{folder_name(n)}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in tables
     ]
     out_df = parts[0]
     for p in parts[1:]:
