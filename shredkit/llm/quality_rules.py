@@ -3,8 +3,7 @@
 Lines are normalised and hashed, and the distinct documents that hold each line are counted per
 host.  Lines above the limit are site furniture; a document left with little text once they are
 removed is rejected.  Copies of one document share all of their lines without any of these
-being furniture: documents therefore count as distinct by the longest of their other lines, and
-a line counts as furniture only if its documents mostly differ.
+being furniture: documents with the same set of lines therefore count once.
 """
 
 from __future__ import annotations
@@ -86,9 +85,9 @@ def judge(
 ) -> DataFrame:
     """The rule values and the verdict ``kept`` for every row.
 
-    A line is furniture when more than ``line_limit`` distinct documents of its host hold it and
-    they make up at least half of the documents that do.  A document is kept unless a base rule
-    fails or fewer than ``least_words`` words, or ``least_share`` of all, are outside furniture.
+    A line is furniture when more than ``line_limit`` distinct documents of its host hold it.  A
+    document is kept unless a base rule fails or fewer than ``least_words`` words, or
+    ``least_share`` of all, are outside furniture.
 
     NULL text is empty and fails; a NULL host is a host of its own.  Rows that repeat one id
     and text get the same verdict.  Other columns of ``docs`` are left out.
@@ -105,16 +104,12 @@ def judge(
             lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words")),
         ).alias("lines"),
     )
-    held = lines.select("host", F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.struct(x["words"].alias("words"), x["line"].alias("line")))), asc=False).alias("held"))
-    longest, second = F.get("held", F.lit(0))["line"], F.get("held", F.lit(1))["line"]
+    distinct_docs = lines.select("host", F.array_sort(F.array_distinct("lines.line")).alias("held")).distinct()
     shared = (
-        held.select("host", longest.alias("longest"), second.alias("second"), F.explode("held.line").alias("line"))
-        .select("host", "line", F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest")).alias("print"))
-        .groupBy("host", "line", "print")
-        .agg(F.count("*").alias("docs"))
+        distinct_docs.select("host", F.explode("held").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("distinct_docs"), F.sum("docs").alias("docs"))
-        .where((F.col("distinct_docs") > line_limit) & (2 * F.col("distinct_docs") >= F.col("docs")))
+        .agg(F.count("*").alias("docs"))
+        .where(F.col("docs") > line_limit)
         .select(F.col("host").alias("shared_host"), F.col("line").alias("shared_line"))
     )
     removed = (
