@@ -1,9 +1,9 @@
 """Judge documents by rules on their own text and by lines that many documents of a host share.
 
 Lines are normalised and hashed, and the distinct documents that hold each line are counted per
-host.  Lines above the limit are site furniture; a document left with little text once they are
-removed is rejected.  Copies of one document share all of their lines without any of these
-being furniture: documents with the same set of lines therefore count once.
+host.  Lines that a large share of them holds are site furniture; a document left with little
+text once they are removed is rejected.  Copies of one document share all of their lines without
+any of these being furniture: documents with the same set of lines therefore count once.
 """
 
 from __future__ import annotations
@@ -79,15 +79,16 @@ def judge(
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
-    line_limit: int = 100,
+    line_limit: int = 5,
+    line_share: float = 0.25,
     least_words: int = 10,
     least_share: float = 0.2,
 ) -> DataFrame:
     """The rule values and the verdict ``kept`` for every row.
 
-    A line is furniture when more than ``line_limit`` distinct documents of its host hold it.  A
-    document is kept unless a base rule fails or fewer than ``least_words`` words, or
-    ``least_share`` of all, are outside furniture.
+    A line is furniture when more than ``line_share`` of the distinct documents of its host hold
+    it, and more than ``line_limit`` do.  A document is kept unless a base rule fails or fewer than
+    ``least_words`` words, or ``least_share`` of all, are outside furniture.
 
     NULL text is empty and fails; a NULL host is a host of its own.  Rows that repeat one id
     and text get the same verdict.  Other columns of ``docs`` are left out.
@@ -105,11 +106,14 @@ def judge(
         ).alias("lines"),
     )
     distinct_docs = lines.select("host", F.array_sort(F.array_distinct("lines.line")).alias("held")).distinct()
+    hosts = distinct_docs.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_docs"))
     shared = (
         distinct_docs.select("host", F.explode("held").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("docs"))
         .where(F.col("docs") > line_limit)
+        .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+        .where(F.col("docs") > line_share * F.col("host_docs"))
         .select(F.col("host").alias("shared_host"), F.col("line").alias("shared_line"))
     )
     removed = (
