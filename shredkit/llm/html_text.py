@@ -2,8 +2,8 @@
 
 A page becomes a flat list of text blocks.  Each block is described by its word count, its link
 density (the share of its words inside links), the same two figures of the blocks before and
-after it, and the kind of container that encloses it.  A decision tree, trained here on the
-small table ``LABELLED``, tells article text from the rest.
+after it, and the kind of container that encloses it.  A decision tree for each kind, trained here
+on the small table ``LABELLED``, tells article text from the rest.
 """
 
 from __future__ import annotations
@@ -144,6 +144,9 @@ LABELLED = (
     (1, 8, 1.0, 50, 0.0, 50, 0.0, 1),
     (1, 2, 0.0, 1, 1.0, 0, 0.0, 1),
     (1, 150, 0.05, 0, 0.0, 12, 0.0, 1),
+    (1, 2, 0.0, 1, 1.0, 2, 1.0, 1),
+    (1, 5, 0.0, 3, 0.0, 4, 1.0, 1),
+    (1, 4, 0.0, 0, 0.0, 0, 0.0, 1),
     (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0),
     (-1, 3, 1.0, 1, 1.0, 12, 0.0, 0),
     (-1, 12, 0.0, 1, 1.0, 9, 0.0, 0),
@@ -160,6 +163,39 @@ LABELLED = (
     (0, 6, 0.0, 60, 0.0, 45, 0.0, 1),
     (0, 4, 0.0, 30, 0.0, 35, 0.0, 1),
     (0, 20, 0.0, 25, 0.0, 22, 0.0, 1),
+    (0, 60, 0.0, 45, 0.0, 0, 0.0, 1),
+    (0, 35, 0.0, 50, 0.0, 0, 0.0, 1),
+    (0, 14, 0.1, 40, 0.0, 0, 0.0, 1),
+    (0, 18, 0.0, 30, 0.0, 3, 1.0, 1),
+    (0, 40, 0.0, 55, 0.0, 4, 0.0, 1),
+    (0, 12, 0.0, 60, 0.0, 3, 0.0, 1),
+    (0, 25, 0.2, 5, 0.0, 6, 0.0, 1),
+    (0, 20, 0.0, 4, 0.0, 0, 0.0, 1),
+    (0, 30, 0.0, 5, 0.0, 0, 0.0, 1),
+    (0, 12, 0.0, 5, 0.0, 3, 0.0, 1),
+    (0, 10, 0.0, 3, 0.0, 2, 1.0, 1),
+    (0, 6, 0.0, 45, 0.0, 0, 0.0, 1),
+    (0, 5, 0.0, 40, 0.0, 6, 0.0, 1),
+    (0, 3, 0.0, 30, 0.0, 2, 1.0, 1),
+    (0, 4, 0.0, 40, 0.0, 5, 1.0, 1),
+    (0, 5, 0.0, 12, 0.0, 9, 1.0, 1),
+    (0, 10, 0.0, 5, 0.0, 6, 1.0, 1),
+    (0, 20, 0.0, 3, 0.0, 4, 1.0, 1),
+    (0, 40, 0.0, 12, 0.5, 30, 0.0, 1),
+    (0, 15, 0.0, 4, 0.5, 5, 1.0, 1),
+    (0, 9, 0.0, 40, 0.0, 0, 0.0, 1),
+    (0, 5, 0.0, 11, 0.0, 0, 0.0, 1),
+    (0, 5, 0.0, 10, 0.0, 2, 1.0, 1),
+    (0, 7, 0.0, 12, 0.0, 3, 1.0, 1),
+    (0, 8, 0.0, 25, 0.0, 2, 1.0, 1),
+    (0, 7, 0.0, 3, 1.0, 3, 0.0, 1),
+    (0, 4, 0.0, 2, 1.0, 50, 0.0, 1),
+    (0, 3, 0.0, 0, 0.0, 30, 0.0, 1),
+    (0, 5, 0.0, 0, 0.0, 40, 0.0, 1),
+    (0, 2, 0.0, 1, 1.0, 20, 0.0, 1),
+    (0, 6, 0.0, 4, 0.0, 12, 0.0, 1),
+    (0, 6, 0.0, 0, 0.0, 5, 0.0, 1),
+    (0, 4, 0.0, 6, 0.0, 5, 0.0, 1),
     (0, 2, 1.0, 0, 0.0, 2, 1.0, 0),
     (0, 3, 1.0, 2, 1.0, 60, 0.0, 0),
     (0, 15, 0.9, 60, 0.0, 3, 1.0, 0),
@@ -168,6 +204,12 @@ LABELLED = (
     (0, 5, 0.0, 3, 0.5, 4, 1.0, 0),
     (0, 7, 0.0, 5, 0.0, 0, 0.0, 0),
     (0, 4, 0.5, 40, 0.0, 0, 0.0, 0),
+    (0, 3, 0.0, 2, 1.0, 0, 0.0, 0),
+    (0, 5, 0.0, 4, 0.0, 0, 0.0, 0),
+    (0, 6, 0.0, 3, 1.0, 0, 0.0, 0),
+    (0, 4, 0.0, 6, 0.0, 0, 0.0, 0),
+    (0, 2, 0.0, 0, 0.0, 2, 1.0, 0),
+    (0, 4, 0.0, 5, 0.0, 2, 1.0, 0),
 )
 
 
@@ -195,13 +237,14 @@ def grow(rows, depth: int = 8):
     return best[1], best[2], grow(best[3][0], depth - 1), grow(best[3][1], depth - 1)
 
 
-@lru_cache(maxsize=1)
-def tree():
-    return grow(LABELLED)
+@lru_cache(maxsize=3)
+def tree(zone: int):
+    """Each zone has its own tree, so that rows of one zone never decide in another."""
+    return grow([row for row in LABELLED if row[0] == zone])
 
 
 def is_article(features) -> bool:
-    node = tree()
+    node = tree(features[0])
     while not isinstance(node, bool):
         node = node[2] if features[node[0]] <= node[1] else node[3]
     return node
