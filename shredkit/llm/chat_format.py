@@ -7,7 +7,7 @@ nobody and keep their role.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -22,15 +22,16 @@ def rotate_perspectives(
     system: str = "system",
     part_turns: int = 512,
 ) -> DataFrame:
-    """``conv_id, part, perspective, n_turns, text, learned``: one row per dialogue part and speaker in it.
+    """``conv_id, part, perspective, n_turns, text, learned``: one row per dialogue part and speaker of the dialogue.
 
-    A dialogue is cut into parts of ``part_turns`` turn numbers, so that no row or group grows
-    without bound; most dialogues are one part.  ``learned`` lists the character ranges
+    A dialogue is cut into parts of ``part_turns`` turns; most dialogues are one part.  Every part
+    is rendered for every speaker of the whole dialogue, and begins with all system turns of the
+    parts before it, which ``n_turns`` counts too.  ``learned`` lists the character ranges
     ``start, end`` (end exclusive) of ``text`` that the assistant of this perspective says.
 
-    Turns go by number (NULL first, in part 0), then speaker and text.  Repeated rows count once.
+    Turns go by number (NULL first), then speaker and text.  Repeated rows count once.
     A NULL text is an empty one.  A NULL or blank speaker is rendered as the user ``unknown`` and
-    gets no perspective; a part where nobody but the system speaks has no rows.  Markers inside
+    gets no perspective; a dialogue where nobody else but the system speaks has no rows.  Markers inside
     texts and names are broken up so that they can't end a turn.
     """
 
@@ -40,16 +41,40 @@ def rotate_perspectives(
     speaker = F.trim(plain(F.col(speaker_col)))
     rows = turns.select(
         F.col(conversation_col).alias("conv_id"),
-        F.floor(F.coalesce(F.col(turn_col), F.lit(0)) / part_turns).cast("long").alias("part"),
+        F.floor(F.col(turn_col) / part_turns).cast("long").alias("block"),
         F.struct(
             F.col(turn_col).alias("turn"),
             F.when(speaker == "", None).otherwise(F.regexp_replace(speaker, r"\s+", "_")).alias("speaker"),
             plain(F.col(text_col)).alias("text"),
         ).alias("said"),
     ).distinct()
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda s: s["speaker"]), lambda s: s.isNotNull() & (s != system)))
-    views = parts.select("conv_id", "part", "said", F.explode(speakers).alias("perspective"))
+    # turns are counted within blocks of turn numbers first, so that a long dialogue is spread over tasks
+    whole = Window.partitionBy("of_conv")
+    blocks = (
+        rows.groupBy(F.col("conv_id").alias("of_conv"), F.col("block").alias("of_block"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("last", F.floor((F.sum("n").over(whole) - 1) / part_turns))
+        .withColumn("before", F.sum("n").over(whole.orderBy("of_block")) - F.col("n"))
+    )
+    at = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("said")) - 1
+    part = F.floor((F.col("before") + F.col("at")) / part_turns)
+    parts = (
+        rows.withColumn("at", at)
+        .join(blocks, F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("block").eqNullSafe(F.col("of_block")))
+        .select(
+            "conv_id",
+            "said",
+            F.explode(F.when(F.col("said.speaker") == system, F.sequence(part, "last")).otherwise(F.array(part))).alias("part"),
+        )
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("said")).alias("said"))
+    )
+    speakers = (
+        rows.select(F.col("conv_id").alias("of_conv"), F.col("said.speaker").alias("perspective"))
+        .where(F.col("perspective") != system)
+        .distinct()
+    )
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conv"))).drop("of_conv")
 
     def message(s: Column) -> Column:
         role = (
