@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm import bpe_automaton, chat_format, html_text, mixing, ngram_join, quality_model, quality_rules, secret_scan, token_planes, top_k
+from shredkit.llm import (
+    bpe_automaton, chat_format, fill_in_middle, filter_audit, html_text, language_id, mixing, ngram_join, quality_model,
+    quality_rules, secret_scan, token_planes, top_k,
+)
 from shredkit.session import work_dir
 
 
@@ -103,3 +106,31 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document and whether it is kept."""
     return quality_model.score_quality(_table(spark, data_dir, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    arranged = fill_in_middle.rearrange(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    arranged = arranged.select("doc_id", "fim")
+    return fill_in_middle.restore(arranged).select(
+        "doc_id",
+        "fim.n",
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.col("fim.sha256").alias("output_sha256"),
+        F.col("restored.sha256").alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, by language, and how many labelled documents that costs."""
+    return filter_audit.audit_text_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of the documents takes no part in learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    filters = language_id.learn(docs.where(~held_out))
+    return language_id.identify(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
