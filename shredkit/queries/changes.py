@@ -11,11 +11,12 @@ from shredkit.operators import classes
 from shredkit.operators import documents as docops
 from shredkit.operators import profile
 from shredkit.operators.shred import shred
-from shredkit.plans.family import known_plan, plan_family
-from shredkit.plans.shape import Shape, discover_shape
+from shredkit.plans.family import known_plan
+from shredkit.plans.shape import discover_shape
 from shredkit.queries.common import CHANGES, CLASSES, KEY, ROOT, export_docs, ncl_docs, table
 from shredkit.session import work_dir
-from shredkit.sinks.files import StagedOutput, folder_name
+from shredkit.sinks.family_store import FamilyStore
+from shredkit.sinks.files import StagedOutput
 
 # DuckDB reference SQL over the flat tables: distinct events arriving over a day late.
 LATE_CHANGE_EVENTS_SQL = """
@@ -90,43 +91,19 @@ def merge_changes_into_snapshot(spark: SparkSession, data_dir: str, out: str | N
     return spark.read.parquet(path).select(KEY, "origin", "doc")
 
 
-def _shape_of(*frames: DataFrame) -> Shape:
-    allv = frames[0].select("doc")
-    for f in frames[1:]:
-        allv = allv.unionByName(f.select("doc"))
-    return discover_shape(allv.persist(StorageLevel.MEMORY_AND_DISK), typed=True, numbers="string")
-
-
-def merged_family(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The snapshot family with every changed key's rows replaced from the feed."""
-    base = _snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), "doc")
-    feed = _feed(spark, data_dir)
-    fresh = feed.where(F.col("op") != chg.REMOVE_OP).select(KEY, "doc")
-    plan = plan_family(_shape_of(base, fresh), ROOT, KEY)
-    old = shred(base, ROOT, KEY, typed=True, plan=plan, key_col=KEY)
-    new = shred(fresh, ROOT, KEY, typed=True, plan=plan, key_col=KEY)
-    return chg.replace_keys(old, new, feed.select(KEY), KEY)
-
-
 def merge_shredded_family(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows per table after replacing changed keys' rows in every table of the family.
 
-    The tables of one merge are subfolders of one folder, published by a single rename, so a
-    stop at any point leaves all of them on one version.
+    The family starts from the export snapshot.  The feed then rewrites only the buckets of the keys
+    it names, and all tables move on to the new version at once.  A rerun on the same ``out`` goes on
+    from the step that was published last.
     """
-    tables = merged_family(spark, data_dir)
-    staged = StagedOutput(spark, out or work_dir(spark, "family"))
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{staged.staged('family')}/{folder_name(name)}")
-    path = staged.publish(["family"])["family"]
-    parts = [
-        spark.read.parquet(f"{path}/{folder_name(n)}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n in tables
-    ]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df.where(F.col("row_count") > 0)
+    family = FamilyStore(spark, out or work_dir(spark, "family"), ROOT, KEY)
+    if family.manifest() is None:
+        family.replace(_snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), "doc"), label="export")
+    feed = _feed(spark, data_dir)
+    family.replace(feed.where(F.col("op") != chg.REMOVE_OP), feed, label="changes")
+    return family.row_counts()
 
 
 def class_counts_by_office(spark: SparkSession, data_dir: str) -> DataFrame:

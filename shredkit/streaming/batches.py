@@ -25,7 +25,7 @@ def committed(spark: SparkSession, out: str, name: str, batch_id: int) -> bool:
     return exists(spark, batch_path(out, name, batch_id))
 
 
-def commit_batch(outputs: dict[str, DataFrame], out: str, batch_id: int, fmt: str = "parquet", partition_by=None) -> None:
+def commit_batch(outputs: dict[str, DataFrame], out: str, batch_id: int) -> None:
     """Write every output of one batch, then publish them together (skip if done)."""
     if not outputs:
         return
@@ -35,10 +35,7 @@ def commit_batch(outputs: dict[str, DataFrame], out: str, batch_id: int, fmt: st
         return
     staged = StagedOutput(spark, f"{out.rstrip('/')}/_batches", run_id=f"batch-{batch_id:012d}-{_token()}")
     for name in names:
-        writer = outputs[name].write.mode("errorifexists")
-        if partition_by and name in partition_by:
-            writer = writer.partitionBy(*partition_by[name])
-        writer.format(fmt).save(staged.staged(name))
+        outputs[name].write.mode("errorifexists").parquet(staged.staged(name))
     for name in names:
         _rename(spark, staged.staged(name), batch_path(out, name, batch_id))
 

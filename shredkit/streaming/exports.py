@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shredkit.operators.long_form import long_form
-from shredkit.operators.shred import shred
 from shredkit.plans.shape import discover_shape, schema_rows
+from shredkit.sinks.family_store import FamilyStore
 from shredkit.sources.lines import line_counts, parse_lines, right_documents
 from shredkit.streaming.batches import commit_batch, latest_version
 
@@ -36,28 +35,26 @@ def shred_stream(
     key: str = "trademark_id",
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Shred arriving export lines, appending to the family's long form.
+    """Shred arriving export lines, appending to the tables of the family under ``<out>/family``.
 
-    Per batch: lines are classified, counts and rejected lines (with reasons) are
-    committed, and right documents are shredded by the batch's own shape into
-    ``(table_name, record)`` rows partitioned by table.  Tables and columns first seen
-    late simply appear in later batches' records, and values keep their documents' types, so
-    that records do not depend on how lines fall into batches.
+    Per batch, counts and rejected lines (with reasons) are committed, and right documents add their
+    rows to every table in one new version of the family.  Tables and columns first seen late are
+    real ones from then on, NULL in earlier rows, and do not depend on how lines fall into batches.
     """
+    family = FamilyStore(spark, f"{out}/family", root, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch, key, typed=True).persist()
+        docs = right_documents(parsed).select(F.col("root_key").alias(key), "doc")
+        if docs.limit(1).count():
+            family.append(docs, label=f"batch {batch_id}")
         outputs = {
             "counts": line_counts(parsed).withColumn("batch_id", F.lit(batch_id)),
             "rejected": parsed.where(F.col("status") != "right").select(
                 "line_id", "export_file", "status", "reason", "value"
             ),
         }
-        docs = right_documents(parsed).select("root_key", "doc")
-        if docs.limit(1).count():
-            family = shred(docs, root, key, typed=True)
-            outputs["records"] = long_form(docs, family.plan, own_types=True)
-        commit_batch(outputs, out, batch_id, partition_by={"records": ["table_name"]})
+        commit_batch(outputs, out, batch_id)
         parsed.unpersist()
 
     return (
@@ -68,12 +65,9 @@ def shred_stream(
     )
 
 
-def shredded_table_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``table_name, row_count`` over every committed batch of :func:`shred_stream`."""
-    records = spark.read.option("basePath", f"{out}/records").parquet(f"{out}/records/batch=*")
-    return records.groupBy(F.col("table_name").cast("string").alias("table_name")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
+def shredded_table_counts(spark: SparkSession, out: str, root: str = "trademark", key: str = "trademark_id") -> DataFrame:
+    """``table_name, row_count`` of everything that :func:`shred_stream` has stored."""
+    return FamilyStore(spark, f"{out}/family", root, key).row_counts()
 
 
 def stream_line_totals(spark: SparkSession, out: str) -> DataFrame:

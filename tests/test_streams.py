@@ -1,5 +1,10 @@
 import datetime as dt
+import json
 
+from pyspark.sql import functions as F
+
+from shredkit.operators.shred import shred
+from shredkit.sinks.family_store import FamilyStore
 from shredkit.streaming import changes, exports
 
 EVENTS = "event_id bigint, trademark_id string, op string, event_time timestamp, arrival_time timestamp, new_image string"
@@ -50,3 +55,55 @@ def test_line_counts_stream_adds_up_over_restarts(spark, out_dir):
     rows = {r.export_file: r for r in exports.read_line_counts(spark, f"{out_dir}/out").collect()}
     counts = {name: (r.total, r.right_lines, r.wrong_lines, r.blank_lines) for name, r in rows.items()}
     assert counts == {"f": (4, 2, 1, 1), "g": (1, 1, 0, 0)}
+
+
+LINE = "line_id bigint, export_file string, line_no int, exported_at timestamp, value string"
+
+
+def _bags(tables):
+    """Rows of every table without their NULL columns."""
+    bags = {n: sorted(json.dumps({k: v for k, v in r.asDict().items() if v is not None}, sort_keys=True) for r in df.collect()) for n, df in tables.items()}
+    return {n: rows for n, rows in bags.items() if rows}
+
+
+def _shredded(spark, texts):
+    docs = spark.createDataFrame([(json.loads(t)["trademark_id"]["s"], t) for t in texts], "k string, t string")
+    return _bags(shred(docs.select("k", F.parse_json("t").alias("doc")), "trademark", "trademark_id", key_col="k").tables)
+
+
+def test_shredding_stream_is_the_same_for_any_batches(spark, out_dir):
+    docs = [
+        '{"trademark_id":{"s":"a"},"ncl":{"l":[{"m":{"code":{"s":"09"}}}]}}',
+        '{"trademark_id":{"s":"a"},"ncl":{"l":[{"m":{"code":{"s":"09"}}}]}}',
+        '{"trademark_id":{"s":"b"},"Fee":{"n":"5"},"vcl":{"m":{"code":{"s":"1"}}}}',
+        '{"trademark_id":{"s":"c"},"fee":{"s":"5"},"vcl":{"l":[{"m":{"code":{"s":"2"}}}]}}',
+    ]
+    time = dt.datetime(2024, 1, 1)
+    lines = [(i, "f", i, time, "#" * 32 + d + "###") for i, d in enumerate(docs)] + [(9, "f", 9, time, "cut"), (10, "f", 10, time, " ")]
+    schema = spark.createDataFrame([], LINE).schema
+    for name, batches in (("many", [lines[:1], lines[1:3], lines[3:]]), ("one", [lines])):
+        out = f"{out_dir}/{name}"
+        _run(spark, lambda src: exports.shred_stream(spark, src, schema, f"{out}/out", f"{out}/state"), f"{out}/in", batches, LINE)
+        assert _bags(FamilyStore(spark, f"{out}/out/family", "trademark", "trademark_id").tables()) == _shredded(spark, docs)
+        counts = {r.table_name: r.row_count for r in exports.shredded_table_counts(spark, f"{out}/out").collect()}
+        assert counts == {"trademark": 4, "trademark_ncl": 2, "trademark_vcl": 2}
+        assert tuple(exports.stream_line_totals(spark, f"{out}/out").first()) == (6, 4, 1, 1)
+        assert spark.read.parquet(f"{out}/out/rejected/batch=*").count() == 2
+
+
+def test_family_stream_replaces_and_removes_keys(spark, out_dir):
+    def image(key, *codes):
+        return json.dumps({"trademark_id": {"s": key}, "ncl": {"l": [{"m": {"code": {"s": c}}} for c in codes]}})
+
+    start = spark.createDataFrame([(k, image(k, "1", "2")) for k in "abcd"], "trademark_id string, t string")
+    feed = [
+        [_event(1, "a", "MODIFY", 5, image("a", "3")), _event(2, "b", "REMOVE", 2)],
+        [_event(3, "a", "MODIFY", 4, image("a", "late")), _event(4, "e", "INSERT", 6, image("e", "4", "5")), _event(2, "b", "REMOVE", 2)],
+        [_event(5, "c", "MODIFY", 7, image("c"))],
+    ]
+    initial, schema = start.select("trademark_id", F.parse_json("t").alias("doc")), spark.createDataFrame([], EVENTS).schema
+    _run(
+        spark, lambda src: changes.family_stream(spark, src, schema, initial, f"{out_dir}/out", f"{out_dir}/state"), f"{out_dir}/in", feed, EVENTS
+    )
+    found = _bags(FamilyStore(spark, f"{out_dir}/out/family", "trademark", "trademark_id").tables())
+    assert found == _shredded(spark, [image("a", "3"), image("c"), image("d", "1", "2"), image("e", "4", "5")])
