@@ -231,18 +231,11 @@ def mixed_kind_paths(schema: DataFrame) -> DataFrame:
 def first_seen(docs: DataFrame, typed: bool, depth: int, order: list[str], label: str, doc_col: str = "doc") -> DataFrame:
     """Per ``(path, kind)``: the ``label`` of the first row, by ``order``, holding it.
 
-    All levels are unioned and reduced by one partial ``min`` over a struct of the order
-    columns, so a path's rows never gather on one task.
+    One pass reduces them by a partial ``min`` over a struct of the order columns, so a path's
+    rows never gather on one task.
     """
     extra = list(dict.fromkeys(order + [label]))
-    levels = []
-    for i, level in enumerate(document_values(docs, typed, "string", doc_col, extra=extra)):
-        if i > depth:
-            break
-        levels.append(level.select("path", "kind", *extra))
-    allv = levels[0]
-    for lv in levels[1:]:
-        allv = allv.unionByName(lv)
+    allv = document_values(docs, typed, "string", depth, doc_col, extra)
     first = F.min(F.struct(*[F.col(c) for c in order], F.col(label).alias("__label"))).alias("__f")
     return allv.groupBy("path", "kind").agg(first).select("path", "kind", F.col("__f.__label").alias(label))
 

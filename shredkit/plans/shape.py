@@ -1,25 +1,23 @@
 """Shape discovery: every path of a set of documents, with the kinds of value it holds.
 
 A path is a tuple of field names from the root, with ``"*"`` for a list element; the
-root is ``()``.  Discovery walks the documents one level per Spark job: each level
-explodes the objects and lists of the previous one and aggregates ``(path, kind,
-storage type)`` with a partial (map-side) aggregation, so only one row per distinct path
-reaches Spark's driver.  The walk stops when a level holds no containers.  A caller may set limits
-to the depth and to the number of distinct paths, beyond which it raises (objects used as
-dictionaries make very large schemas).
+root is ``()``.  Discovery walks several levels of the documents in one pass and aggregates
+``(path, kind, storage type)`` with a partial (map-side) aggregation, so only one row per distinct
+path reaches Spark's driver.  A caller may set limits to the depth and to the number of distinct
+paths, beyond which it raises (objects used as dictionaries make very large schemas).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shredkit.functions.values import as_map, number_type_sql, part_exprs, values_for
+from shredkit.functions.values import number_type_sql, part_exprs, values_for
+
+LEVELS = 6
 
 SHAPE_SCHEMA = T.StructType(
     [
@@ -63,63 +61,61 @@ class Shape:
         return {r.kind for r in self.rows if r.path == path}
 
 
-def describe_values(df: DataFrame, values, c: str, numbers: str, keep: list[str]) -> DataFrame:
-    """Replace value column ``c`` by ``kind, stype, obj, arr`` (payloads by kind)."""
-    return df.select(
-        *keep,
-        *part_exprs(values, [c]),
-        values.kind(c).alias("kind"),
-        F.expr(f"CASE WHEN kind IN ('string', 'number', 'boolean') THEN {values._stype_sql(c, numbers)} END").alias(
-            "__st"
-        ),
-        F.expr(f"CASE WHEN __st = 'num' THEN {number_type_sql(values._scalar_sql(c))} ELSE __st END").alias("stype"),
-        F.expr(f"CASE WHEN kind = 'object' THEN {values._object_sql(c)} END").alias("obj"),
-        F.expr(f"CASE WHEN kind = 'list' THEN {values._list_sql(c)} END").alias("arr"),
-    ).select(*keep, "kind", "stype", "obj", "arr")
-
-
-def document_values(docs: DataFrame, typed: bool, numbers: str, doc_col: str = "doc", extra: list[str] | None = None):
-    """Level-by-level frames of ``(path, kind, stype, obj, arr, *extra)`` over all values.
-
-    Yields one lazy DataFrame per depth; the caller decides when to stop.  ``obj`` and
-    ``arr`` are NULL unless the value is an object or a list, so the explodes of the next
-    level need no filter (a filter would be pushed into the VARIANT projections and
-    evaluate them twice).
+def _described(values, numbers: str) -> list[Column]:
+    """Kind, storage type and children of the new values ``v``; for values passed on, what was found before."""
+    return [
+        *part_exprs(values, ["v"]),
+        values.kind("v").alias("__k"),
+        F.expr(f"CASE WHEN __k IN ('string', 'number', 'boolean') THEN {values._stype_sql('v', numbers)} END").alias("__s"),
+        F.expr(f"CASE WHEN __s = 'num' THEN {number_type_sql(values._scalar_sql('v'))} ELSE __s END").alias("__st"),
+        F.expr(f"CASE WHEN __k = 'object' THEN {values._object_sql('v')} END").alias("obj"),
+        F.expr(f"CASE WHEN __k = 'list' THEN {values._list_sql('v')} END").alias("arr"),
+    ]
+
+
+def document_values(
+    docs: DataFrame, typed: bool, numbers: str, levels: int, doc_col: str = "doc", extra: list[str] | None = None
+) -> DataFrame:
+    """``extra, path, kind, stype, length, open`` for every value down to ``levels`` below the root.
+
+    One generator per level follows the other in a single pass: it hands on the values described so
+    far and adds the children of those that are new, so no level is stored.  ``length`` is that of
+    lists.  ``open`` marks objects and lists of the last level, whose own values were not reached.
     """
-    values = values_for(typed)
-    extra = extra or []
-    root = docs.select(
-        *[F.col(c) for c in extra],
+    values, extra = values_for(typed), extra or []
+    found = {"path": "array<string>", "kind": "string", "stype": "string", "length": "int"}
+    rows = docs.select(
+        *(F.col(c) for c in extra),
         F.array().cast("array<string>").alias("path"),
         F.lit("object").alias("kind"),
         F.lit(None).cast("string").alias("stype"),
+        F.lit(None).cast("int").alias("length"),
         F.col(doc_col).alias("obj"),
         F.lit(None).cast("array<variant>").alias("arr"),
     )
-    yield root
-    frontier = root
-    while True:
-        objects = frontier.select(
-            *extra, "path", F.explode(as_map(F.col("obj"))).alias("name", "v")
-        ).select(*extra, F.concat(F.col("path"), F.array(F.col("name"))).alias("path"), "v")
-        lists = frontier.select(
+    own = f"array(named_struct({', '.join(f"'{c}', {c}" for c in found)}, 'v', CAST(NULL AS variant)))"
+
+    def child(name: str, value: str) -> str:
+        unknown = ", ".join(f"'{c}', CAST(NULL AS {t})" for c, t in found.items() if c != "path")
+        return f"named_struct('path', concat(path, array({name})), {unknown}, 'v', {value})"
+
+    fields = f"transform(map_entries(try_cast(obj AS map<string,variant>)), e -> {child('e.key', 'e.value')})"
+    elements = f"transform(arr, e -> {child("'*'", 'e')})"
+    family = (
+        f"CASE WHEN obj IS NOT NULL THEN concat({own}, {fields}) WHEN arr IS NOT NULL THEN concat({own}, {elements}) ELSE {own} END"
+    )
+    for _ in range(levels):
+        rows = rows.select(*extra, F.inline(F.expr(family)).alias(*found, "v"))
+        rows = rows.select(*extra, *found, *_described(values, numbers), "v").select(
             *extra,
-            F.concat(F.col("path"), F.array(F.lit("*"))).alias("path"),
-            F.explode(F.expr("CASE WHEN kind = 'list' THEN arr END")).alias("v"),
+            "path",
+            F.coalesce("kind", "__k").alias("kind"),
+            F.coalesce("stype", "__st").alias("stype"),
+            F.coalesce("length", F.expr("CASE WHEN arr IS NOT NULL THEN size(arr) END")).alias("length"),
+            "obj",
+            "arr",
         )
-        level = describe_values(objects.unionByName(lists), values, "v", numbers, extra + ["path"])
-        yield level
-        frontier = level
-
-
-def _aggregate(level: DataFrame) -> DataFrame:
-    length = F.size("arr")
-    return level.groupBy("path", "kind", "stype").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col("kind") == "list") & (length == 0)).alias("empty_lists"),
-        F.sum(F.when(F.col("kind") == "list", length)).alias("elements"),
-        F.max(F.when(F.col("kind") == "list", length)).alias("max_len"),
-    )
+    return rows.select(*extra, *found, (F.col("obj").isNotNull() | F.col("arr").isNotNull()).alias("open"))
 
 
 def discover_shape(
@@ -132,41 +128,30 @@ def discover_shape(
 ) -> Shape:
     """Discover the shape of the documents in ``docs[doc_col]`` (root objects).
 
-    Each level is persisted while the next one is derived from it, so every value is
-    described once however deep the documents nest; a level is released as soon as the
-    next one has been counted.
+    One pass reaches ``LEVELS`` levels; documents that nest deeper are walked again, each time twice
+    as deep.
     """
-    rows: list[ShapeRow] = []
-    previous: DataFrame | None = None
-    levels = document_values(docs, typed, numbers, doc_col)
-    for depth in count():
-        if max_depth is not None and depth > max_depth:
-            raise ValueError(f"documents nest deeper than {max_depth} levels")
-        level = next(levels)
-        if depth > 0:
-            level = level.persist(StorageLevel.MEMORY_AND_DISK)
-        found = _aggregate(level).collect()
-        if previous is not None:
-            previous.unpersist()
-        previous = level if depth > 0 else None
-        for r in found:
-            rows.append(
-                ShapeRow(
-                    tuple(r["path"]),
-                    r["kind"],
-                    r["stype"],
-                    r["n"],
-                    r["empty_lists"] if r["kind"] == "list" else None,
-                    r["elements"] if r["kind"] == "list" else None,
-                    r["max_len"] if r["kind"] == "list" else None,
-                )
-            )
-        if max_paths is not None and len({(r.path, r.kind) for r in rows}) > max_paths:
+    levels = LEVELS if max_depth is None else min(LEVELS, max_depth)
+    while True:
+        values = document_values(docs, typed, numbers, levels, doc_col)
+        found = values.groupBy("path", "kind", "stype").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("length") == 0).alias("empty_lists"),
+            F.sum("length").alias("elements"),
+            F.max("length").alias("max_len"),
+            F.bool_or("open").alias("open"),
+        ).collect()
+        if max_paths is not None and len({(tuple(r["path"]), r["kind"]) for r in found}) > max_paths:
             raise ValueError(f"documents hold more than {max_paths} distinct (path, kind) pairs")
-        if not any(r["kind"] in ("object", "list") for r in found):
+        if not any(r["open"] for r in found):
             break
-    if previous is not None:
-        previous.unpersist()
+        if levels == max_depth:
+            raise ValueError(f"documents nest deeper than {max_depth} levels")
+        levels = 2 * levels if max_depth is None else min(2 * levels, max_depth)
+    rows = []
+    for r in found:
+        lists = (r["empty_lists"], r["elements"], r["max_len"]) if r["kind"] == "list" else ()
+        rows.append(ShapeRow(tuple(r["path"]), r["kind"], r["stype"], r["n"], *lists))
     rows.sort(key=lambda r: (len(r.path), r.path, r.kind, r.stype or ""))
     return Shape(rows, typed, numbers)
 

@@ -3,6 +3,8 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
+
 from conftest import enveloped, lines_df
 from brute_force_shredder import classify_typed
 from shredkit.operators import documents as docops
@@ -162,3 +164,12 @@ def test_reconstruction_inverts_shredding(spark, small_dir):
         doc["trademark_id"] = key
         want[k] = _strip(norm(doc))
     assert got == want
+
+
+def test_shape_of_documents_deeper_than_one_pass(spark):
+    nested = '{"a":' * 15 + "[[], 1]" + "}" * 15
+    shape = discover_shape(spark.sql(f"SELECT parse_json('{nested}') AS doc"), typed=False, numbers="number")
+    deep = {(len(r.path), r.kind): (r.n, r.empty_lists, r.elements, r.max_len) for r in shape.rows if len(r.path) > 14}
+    assert deep == {(15, "list"): (1, 0, 2, 2), (16, "list"): (1, 1, 0, 0), (16, "number"): (1, None, None, None)}
+    with pytest.raises(ValueError, match="deeper than 9"):
+        discover_shape(spark.sql(f"SELECT parse_json('{nested}') AS doc"), typed=False, max_depth=9)
