@@ -173,8 +173,14 @@ def mix(
     return found.select(*rest, F.struct("size", "source_size", "target", taken.alias("shards")).alias("mix"))
 
 
+def draw(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc, shard`` for each time that ``mix`` takes a document, shuffled within each shard."""
+    doc = F.struct(*(F.col(f"`{c}`") for c in mixed.columns if c != "mix")).alias("doc")
+    drawn = mixed.select(doc, F.posexplode("mix.shards").alias("taking", "shard"))
+    shuffled = F.xxhash64(F.to_json("doc"), "taking", F.lit(seed))
+    return drawn.repartition("shard").sortWithinPartitions("shard", shuffled).select("doc", "shard")
+
+
 def write_shards(mixed: DataFrame, path: str, seed: int = 0) -> None:
-    """Write the documents that ``mix`` drew, one folder per shard, shuffled within each."""
-    drawn = mixed.select(*(c for c in mixed.columns if c != "mix"), F.explode("mix.shards").alias("shard"))
-    shuffled = F.xxhash64(F.struct(*(c for c in drawn.columns)), F.lit(seed))
-    drawn.repartition("shard").sortWithinPartitions("shard", shuffled).write.partitionBy("shard").parquet(path)
+    """Write the documents that ``mix`` drew, one folder per shard."""
+    draw(mixed, seed).select("doc.*", "shard").write.partitionBy("shard").parquet(path)

@@ -5,11 +5,10 @@ product with itself are worked out that can reach the limit:
 
 * Two linked sets differ in at most ``3/37`` of their summed sizes (for a limit of 0.85).  With
   more blocks than that, they agree wholly on at least one block, so only documents with an
-  equal block of the same number meet.  Sizes fall into classes; a set is cut for its own class
-  and the next, as a linked set may lie in either.
-* Each document also counts its n-grams in bins.  The summed differences of two documents'
-  bins never exceed the number of n-grams in which they differ, so pairs beyond the bound are
-  discarded: within a block by a few bins, then by many.
+  equal block of the same number meet.  Sizes fall into classes, and sets near the top of a class
+  are cut for the next one too.
+* Each document also has a sketch of its n-grams.  Two sketches never differ in more bits than
+  the sets do in n-grams, so pairs beyond the bound are discarded where they meet.
 * For the pairs left, the overlap is counted exactly.
 
 Large groups of similar texts never give all their pairs: each document first meets only the
@@ -18,6 +17,7 @@ smallest one in each block, and then only documents of other components.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +31,8 @@ from shredkit.llm.batches import small_batches
 from shredkit.llm.components import components
 from shredkit.session import work_dir
 
-BINS, FINE_BINS = 64, 512
+BINS = 512
+SPARE_BLOCKS = 3
 GROUP_ROWS = 1000
 BIT_WORDS = 1 << 20
 
@@ -59,12 +60,12 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def classes(percent: int) -> np.ndarray:
+def classes(percent: int) -> list[int]:
     """The largest set size of each class; linked sets lie in the same or in neighbouring classes."""
     tops = [1]
     while tops[-1] < 1 << 40:
-        tops.append(-(-tops[-1] * 100 // percent))
-    return np.array(tops)
+        tops.append(max(-(-tops[-1] * 3 // 2), -(-tops[-1] * 100 // percent)))
+    return tops
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -72,34 +73,40 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     if not len(grams):
         return np.zeros(0, U)
     tops, keys = classes(percent), []
-    own = int(np.searchsorted(tops, len(grams)))
-    for k in (own, own + 1):
-        differ = int(2 * tops[k] * (100 - percent) // (100 + percent))
-        # one block more for large sets, as an equal block may be an empty one
-        spare = int(differ > 3)
-        blocks = differ + 1 + spare
+    own = bisect_left(tops, len(grams))
+    # only sets near the top of their class can link with sets of the next one
+    for k in range(own, own + 1 + (len(grams) * 100 // percent > tops[own])):
+        differ = 2 * tops[k] * (100 - percent) // (100 + percent)
+        blocks = differ + 1 + SPARE_BLOCKS
         number = ((grams >> U(32)) * U(blocks)) >> U(32)
         starts = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
         label = scramble(number[starts] * U(4096) + U(k))
         keys.append(scramble(np.add.reduceat(scramble(grams), starts) + label))
-        if blocks - len(starts) > spare:
+        # linked sets agree on more blocks than are spare, so one with n-grams is among them unless
+        # more than that are empty
+        if blocks - len(starts) > SPARE_BLOCKS:
             empty = np.setdiff1d(np.arange(blocks, dtype=U), number[starts])
             keys.append(scramble(scramble(empty * U(4096) + U(k))))
     return np.concatenate(keys)
 
 
-def bins_of(grams: np.ndarray, bins: int) -> bytes:
-    counts = np.bincount((grams & U(bins - 1)).astype(np.int64), minlength=bins)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()  # a limit only brings counts closer together
+def sketch(grams: np.ndarray) -> bytes:
+    """Counts of the n-grams by bin, modulo 4, in a code in which neighbouring counts differ by one bit.
+
+    The bits in which two sketches differ are never more than the n-grams in which the sets differ.
+    """
+    counts = np.bincount((grams & U(BINS - 1)).astype(np.int64), minlength=BINS) & 3
+    code = counts ^ (counts >> 1)
+    return np.packbits(np.concatenate([code & 1, code >> 1]).astype(np.uint8)).tobytes()
 
 
 def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Size, fingerprint, bins and block keys of each set; copies within a task have no keys."""
+    """Size, fingerprint, sketch and block keys of each set; copies within a task have no keys."""
 
     def run(batches):
         seen = set()
         for batch in small_batches(batches):
-            sizes, prints, bins, fine, keys = [], [], [], [], []
+            sizes, prints, sketches, keys = [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, n)
                 print_ = xxhash.xxh3_128_digest(grams.tobytes())
@@ -107,44 +114,42 @@ def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 seen.add(print_)
                 sizes.append(len(grams))
                 prints.append(print_)
-                bins.append(bins_of(grams, BINS) if new else None)
-                fine.append(bins_of(grams, FINE_BINS) if new else None)
+                sketches.append(sketch(grams) if new else None)
                 keys.append(block_keys(grams, percent).view(np.int64) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
-                    *(pa.array(x, pa.binary()) for x in (prints, bins, fine)),
+                    *(pa.array(x, pa.binary()) for x in (prints, sketches)),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["id", "size", "print", "bins", "fine", "keys"],
+                ["id", "size", "print", "sketch", "keys"],
             )
 
-    return docs.mapInArrow(run, "id bigint, size bigint, print binary, bins binary, fine binary, keys array<bigint>")
+    return docs.mapInArrow(run, "id bigint, size bigint, print binary, sketch binary, keys array<bigint>")
 
 
-def near(size_a, bins_a, size_b, bins_b, percent: int) -> np.ndarray:
-    """Which pairs of rows can still reach the limit, by their sizes and bins."""
-    apart = np.abs(bins_a.astype(np.int16) - bins_b).sum(axis=-1, dtype=np.int64)
-    total = size_a + size_b
+def near(size_a, sketch_a, size_b, sketch_b, percent: int) -> np.ndarray:
+    """Which pairs of rows can still reach the limit, by their sizes and sketches."""
+    apart = np.bitwise_count(sketch_a ^ sketch_b).sum(axis=-1, dtype=np.int64)
     ratio = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
-    return ratio & ((100 + percent) * apart <= (100 - percent) * total)
+    return ratio & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), U).reshape(len(column), -1)
 
 
 def reachable(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that the fine bins don't rule out."""
-    a = facts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("fine").alias("fine_a"))
-    b = facts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("fine").alias("fine_b"))
+    """The pairs ``a, b`` that sizes and sketches don't rule out."""
+    a = facts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
+    b = facts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
 
     def run(batches):
         for batch in small_batches(batches):
             sizes = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-            bins = (matrix(batch.column(c)) for c in ("fine_a", "fine_b"))
-            keep = near(*(x for pair in zip(sizes, bins) for x in pair), percent)
+            sketches = (matrix(batch.column(c)) for c in ("sketch_a", "sketch_b"))
+            keep = near(*(x for pair in zip(sizes, sketches) for x in pair), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a bigint, b bigint")
@@ -204,17 +209,17 @@ def across_components(rows: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for table in groups(batches):
             ids, parts_of = table["id"].to_numpy(), table["component"].to_numpy()
-            sizes, bins = table["size"].to_numpy(), matrix(table["bins"])
+            sizes, sketches = table["size"].to_numpy(), matrix(table["sketch"])
             a, b = [], []
             for i in range(len(ids) - 1):
                 rest = np.flatnonzero(parts_of[i + 1 :] != parts_of[i]) + i + 1
-                rest = rest[near(sizes[i], bins[i], sizes[rest], bins[rest], percent)]
+                rest = rest[near(sizes[i], sketches[i], sizes[rest], sketches[rest], percent)]
                 a.append(np.minimum(ids[i], ids[rest]))
                 b.append(np.maximum(ids[i], ids[rest]))
             if a and sum(map(len, a)):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    sorted_ = spread.select(group, "id", "component", "size", "bins").repartition("group").sortWithinPartitions("group")
+    sorted_ = spread.select(group, "id", "component", "size", "sketch").repartition("group").sortWithinPartitions("group")
     return sorted_.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
@@ -243,16 +248,16 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str =
     blocks = sets.select("id", F.explode("keys").alias("key"))
     shared = blocks.select("key", "id", F.count("*").over(key).alias("n"), F.min("id").over(key).alias("least")).where("n > 1")
     shared = stored(shared)
-    facts = sets.where("keys is not null and size > 0").dropDuplicates(["id"]).select("id", "size", "bins", "fine")
+    facts = sets.where("keys is not null and size > 0").dropDuplicates(["id"]).select("id", "size", "sketch")
 
     firsts = shared.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     firsts = stored(reachable(firsts, facts, percent))
     links = stored(overlapping(docs, firsts, n, percent).union(copies.select("a", "b")))
     found = stored(components(links))
 
-    named = shared.join(facts.drop("fine"), "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    named = shared.join(facts, "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
-    rest = stored(reachable(across_components(named, percent), facts, percent))
+    rest = stored(across_components(named, percent))
     more = overlapping(docs, rest, n, percent)
     found = components(links.union(more))
     return (

@@ -108,8 +108,8 @@ def train_scorer(
 ) -> Callable[[Column], Column]:
     """A function from a text column to the chance that each text is clean, learned from ``docs``.
 
-    Votes are counted over all documents.  The scorer is trained on about ``train_rows`` of them,
-    chosen by a hash of the id.  NULL texts and those without words score 0.
+    Votes are counted over all documents.  The scorer is trained on at most about ``train_rows``
+    different texts, chosen by a hash of id and text.  NULL texts and those without words score 0.
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
 
@@ -136,9 +136,10 @@ def train_scorer(
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.float64())], ["x", "y"])
 
     span = 1 << 30
-    chosen = texts.where(F.pmod(F.xxhash64(id_col), F.lit(span)) < int(span * min(1.0, train_rows / counts.sum())))
+    chosen = texts.where(F.pmod(F.xxhash64(id_col, "_text"), F.lit(span)) < int(span * min(1.0, train_rows / counts.sum())))
+    chosen = chosen.dropDuplicates(["_text"])
     sample = chosen.mapInArrow(describe, "x binary, y double").collect()
-    if not sample:  # all ids are equal
+    if not sample:  # few different rows
         sample = texts.limit(train_rows).mapInArrow(describe, "x binary, y double").collect()
     sample.sort()
     weights = fit(np.stack([np.frombuffer(r["x"], np.float32) for r in sample]), np.array([r["y"] for r in sample]))
