@@ -3,9 +3,9 @@
 The document by n-gram incidence matrix is cut into column blocks, and only those entries of its
 product with itself are worked out that can reach the limit:
 
-* Two linked sets differ in at most ``3/37`` of their summed sizes (for a limit of 0.85).  With
-  more blocks than that, they agree wholly on at least one block, so only documents with an
-  equal block of the same number meet.  Sizes fall into classes, and sets near the top of a class
+* Two linked sets differ in at most ``3/37`` of their summed sizes (for a limit of 0.85).  Over
+  more blocks than that, they agree wholly on at least one, so only documents with an equal
+  block of the same number meet.  Sizes fall into classes, and sets near the top of a class
   are cut for the next one too.
 * Each document also has a sketch of its n-grams.  Two sketches never differ in more bits than
   the sets do in n-grams, so pairs beyond the bound are discarded where they meet.
@@ -32,7 +32,6 @@ from shredkit.llm.components import components
 from shredkit.session import work_dir
 
 BINS = 512
-SPARE_BLOCKS = 3
 GROUP_ROWS = 1000
 BIT_WORDS = 1 << 20
 
@@ -69,22 +68,26 @@ def classes(percent: int) -> list[int]:
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each column block's n-grams, with its number and the size class it is cut for."""
+    """A hash of the n-grams in as many column blocks as a linked set can differ in, and in one more.
+
+    Of two linked sets, take the one whose keys end at the lower block.  It has n-grams in more of
+    the blocks up to there than the sets can differ in, so one of these is equal in both, and both have
+    its key.  Sets with n-grams in too few blocks also have a key for each empty one.
+    """
     if not len(grams):
         return np.zeros(0, U)
     tops, keys = classes(percent), []
-    own = bisect_left(tops, len(grams))
+    own, largest = bisect_left(tops, len(grams)), len(grams) * 100 // percent
     # only sets near the top of their class can link with sets of the next one
-    for k in range(own, own + 1 + (len(grams) * 100 // percent > tops[own])):
-        differ = 2 * tops[k] * (100 - percent) // (100 + percent)
-        blocks = differ + 1 + SPARE_BLOCKS
+    for k in range(own, own + 1 + (largest > tops[own])):
+        most = 2 * tops[k] * (100 - percent) // (100 + percent)
+        blocks = most + most // 16 + 3
+        differ = (len(grams) + min(largest, tops[k])) * (100 - percent) // (100 + percent)
         number = ((grams >> U(32)) * U(blocks)) >> U(32)
         starts = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
         label = scramble(number[starts] * U(4096) + U(k))
-        keys.append(scramble(np.add.reduceat(scramble(grams), starts) + label))
-        # linked sets agree on more blocks than are spare, so one with n-grams is among them unless
-        # more than that are empty
-        if blocks - len(starts) > SPARE_BLOCKS:
+        keys.append(scramble(np.add.reduceat(scramble(grams), starts) + label)[: differ + 1])
+        if len(starts) <= differ:
             empty = np.setdiff1d(np.arange(blocks, dtype=U), number[starts])
             keys.append(scramble(scramble(empty * U(4096) + U(k))))
     return np.concatenate(keys)
