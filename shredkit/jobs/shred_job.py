@@ -61,7 +61,7 @@ def run_lines(
     docs = right_documents(parsed)
     family = shred(docs, table, key, typed=typed)
     if fmt == "json":
-        written = write_json_tables_one_pass(long_form(docs, family.plan), out)
+        written = write_json_tables_one_pass(long_form(docs, family.plan), out, family.names())
     else:
         written = write_tables(family.tables, out, fmt)
     return JobReport(

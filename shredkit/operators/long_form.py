@@ -14,6 +14,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shredkit.functions.ids import row_id_sql
 from shredkit.functions.values import (
     INTEGER_PATTERN,
     JSON_NUMBER_PATTERN,
@@ -26,12 +27,15 @@ from shredkit.functions.values import (
 from shredkit.plans.family import FamilyPlan, TablePlan
 
 ROW_TYPE = "array<struct<table_name:string,record:string>>"
+LINKED_ROW_TYPE = "array<struct<table_name:string,row_id:string,pid:string,record:string>>"
 ELEMENT_STYPES = {"string_field": ("text",), "number_field": ("int", "num"), "boolean_field": ("bool",)}
 
 
 class _Gen:
-    def __init__(self, plan: FamilyPlan, own_types: bool = False):
+    def __init__(self, plan: FamilyPlan, own_types: bool = False, linked: bool = False, reserved: tuple[str, ...] = ()):
         self.plan = plan
+        self.linked = linked
+        self.reserved = reserved
         self.own_types = own_types
         self.typed = plan.typed
         self.names = itertools.count()
@@ -99,7 +103,7 @@ class _Gen:
 
     # Rows.
     def record(self, t: TablePlan, s: str | None, obj: str, kind: str, keys: list[tuple[str, str]]) -> str:
-        parts = [f"{sql_string(k)}, {e}" for k, e in keys]
+        parts = [f"{sql_string(k)}, {e}" for k, e in (keys[:1] if self.linked else keys)]
         for c in sorted(t.columns, key=lambda c: c.name):
             if c.role == "field":
                 fv = field_sql(obj, c.source)
@@ -114,13 +118,24 @@ class _Gen:
                     f"CASE WHEN {kind} IN ('string', 'number', 'boolean') AND ({self.stype(s)}) IN ({wanted}) "
                     f"THEN {self.convert(s, c.dtype)} END"
                 )
-            parts.append(f"{sql_string(c.name)}, CAST({value} AS {'variant' if self.own_types else c.dtype})")
-        return f"named_struct({sql_string('table_name')}, {sql_string(t.name)}, 'record', to_json(named_struct({', '.join(parts)})))"
+            name = f"{c.name}_src" if c.name in self.reserved else c.name
+            parts.append(f"{sql_string(name)}, CAST({value} AS {'variant' if self.own_types else c.dtype})")
+        return f"named_struct('table_name', {sql_string(t.name)}, {self.links(t, keys)}'record', to_json(named_struct({', '.join(parts)})))"
+
+    def links(self, t: TablePlan, keys: list[tuple[str, str]]) -> str:
+        """The row's own id and its parent's; the root has neither."""
+        if not self.linked:
+            return ""
+        if t.parent is None:
+            return "'row_id', CAST(NULL AS string), 'pid', CAST(NULL AS string), "
+        above = self.plan.tables[t.parent]
+        pid = keys[0][1] if above.parent is None else row_id_sql(above.name, [e for _, e in keys[: len(above.keys)]])
+        return f"'row_id', {row_id_sql(t.name, [e for _, e in keys])}, 'pid', {pid}, "
 
     def rows(self, t: TablePlan, s: str | None, obj: str, kind: str, keys: list[tuple[str, str]]) -> str:
         pieces = [f"array({self.record(t, s, obj, kind, keys)})"]
         for c in self.plan.children(t.name):
-            pieces.append(f"coalesce({self.child_rows(c, s, obj, kind, keys)}, CAST(array() AS {ROW_TYPE}))")
+            pieces.append(f"coalesce({self.child_rows(c, s, obj, kind, keys)}, CAST(array() AS {LINKED_ROW_TYPE if self.linked else ROW_TYPE}))")
         return f"concat({', '.join(pieces)})" if len(pieces) > 1 else pieces[0]
 
     def element_rows(self, c: TablePlan, e: str, keys: list[tuple[str, str]]) -> str:
@@ -166,5 +181,17 @@ def long_form(
     return docs.select(F.inline(F.expr(sql)))
 
 
+def linked_long_form(docs: DataFrame, plan: FamilyPlan, id_col: str = "line_id", key_col: str = "root_key", doc_col: str = "doc") -> DataFrame:
+    """``id_col, table_name, row_id, pid, record`` for every row of every table, one generator per document.
+
+    Rows are linked by ids instead of positions: ``pid`` is the parent's ``row_id``, or the root key
+    below the root.  Versions and repeats of one key share ids, so rows join on ``id_col`` and ``pid``.
+    A field named like one of these columns becomes ``<name>_src``.
+    """
+    gen = _Gen(plan, linked=True, reserved=(id_col, "row_id", "pid"))
+    keys = [(plan.key, f"CAST({ident(key_col)} AS string)")]
+    return docs.select(id_col, F.inline(F.expr(_root_rows(gen, plan.tables[plan.root], ident(doc_col), keys))))
+
+
 def _root_rows(gen: _Gen, root: TablePlan, doc: str, keys) -> str:
     return gen.rows(root, None, doc, "'object'", keys)

@@ -235,6 +235,25 @@ def with_surrogate_links(df: DataFrame, plan: FamilyPlan, t: TablePlan) -> DataF
     return df.select(row_id(key, t.name, own).alias("row_id"), pid.alias("pid"), *_cols(rest))
 
 
+def linked_tables(docs: DataFrame, plan: FamilyPlan, id_col: str = "line_id", key_col: str = "root_key") -> dict[str, DataFrame]:
+    """Every table with ``id_col, row_id`` and ``pid`` instead of positions, ready to join on ``id_col`` and ``pid``.
+
+    The root table has NULL ids.  A field named like one of these columns becomes ``<name>_src``.
+    """
+    tables = shred_plan(docs.withColumn("__id", F.col(id_col)), plan, key_col, extra=["__id"])
+    reserved, out = (id_col, "row_id", "pid"), {}
+    for name, df in tables.items():
+        t = plan.tables[name]
+        fields = [F.col(ident(c.name)).alias(f"{c.name}_src" if c.name in reserved else c.name) for c in t.columns]
+        key, own, pid = F.col(ident(plan.key)), F.lit(None).cast("string"), F.lit(None).cast("string")
+        if t.parent is not None:
+            above = plan.tables[t.parent]
+            own = row_id(key, name, _cols(t.ordinals))
+            pid = key if above.parent is None else row_id(key, above.name, _cols(above.ordinals))
+        out[name] = df.select(F.col("__id").alias(id_col), own.alias("row_id"), pid.alias("pid"), key, *fields)
+    return out
+
+
 def catalog(family: Family, from_tables: bool = False) -> DataFrame:
     """``table_name, row_count, column_names`` for every non-empty table.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shredkit.functions.ids import row_id
 from shredkit.operators import profile
 from shredkit.operators.documents import decode_documents
-from shredkit.operators.long_form import long_form
+from shredkit.operators.long_form import linked_long_form, long_form
 from shredkit.operators.reconstruct import reconstruct
 from shredkit.operators.records import preview, records_to_table as long_to_table, select_table as pick, sql, to_records
 from shredkit.operators.shred import Family, catalog, shred, with_surrogate_links
@@ -135,6 +135,15 @@ def shred_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def shred_surrogate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every table, linked to its parent by ``row_id`` and ``pid`` within its export line.
+
+    :func:`shredkit.operators.shred.linked_tables` gives the same rows table by table.
+    """
+    docs = export_docs(spark, data_dir)
+    return linked_long_form(docs, shred(docs, ROOT, KEY, typed=True).plan)
+
+
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the class elements from key, table name and position."""
     ncl = child_from_object_list(spark, data_dir)

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from shredkit.jobs.shred_job import JobReport, run_lines
 from shredkit.operators import documents as docops
+from shredkit.operators.encode import typed_text
 from shredkit.operators.long_form import long_form
+from shredkit.operators.profile import shape_depth
 from shredkit.operators.records import cluster_by_table, preview, register
 from shredkit.operators.shred import shred
+from shredkit.plans.shape import discover_shape
 from shredkit.queries.common import (
     EXPORT,
     KEY,
@@ -23,13 +26,14 @@ from shredkit.queries.common import (
     ROOT,
     export_docs,
     export_shape,
+    ncl_docs,
     parsed_export,
     table,
 )
 from shredkit.queries.documents import NAMED_LISTS, NAMED_OBJECTS, ROWID_FIELD, split_named_outputs
 from shredkit.session import work_dir
 from shredkit.sinks.files import write_records, write_text, write_text_outputs
-from shredkit.sources.lines import line_counts, right_documents
+from shredkit.sources.lines import TYPED_PREFIX, TYPED_SUFFIX, line_counts, right_documents
 
 LONG_FORM_VIEW = "records"
 LONG_FORM_COUNTS_SQL = f"SELECT table_name, COUNT(*) AS row_count FROM {LONG_FORM_VIEW} GROUP BY table_name"
@@ -126,3 +130,13 @@ def normalize_flat_job(spark: SparkSession, data_dir: str, out: str | None = Non
     if seen.get["lines"] is None:
         raise RuntimeError("the line counter was not reported")
     return flat
+
+
+def encode_typed_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Class-term documents as type-tagged export lines, written as text that the typed jobs read."""
+    docs = ncl_docs(spark, data_dir)
+    shape = discover_shape(docs, typed=False, numbers="number")
+    encoded = docs.select("line_id", typed_text("doc", shape_depth(shape)).alias("doc")).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = encoded.select(F.concat(F.lit("." * TYPED_PREFIX), "doc", F.lit("." * TYPED_SUFFIX)).alias("line"))
+    write_text(lines, "line", out or work_dir(spark, "encoded"), "lines")
+    return encoded

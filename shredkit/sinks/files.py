@@ -131,34 +131,28 @@ def write_tables(
     return written
 
 
-def write_json_tables_one_pass(records: DataFrame, out: str, run_id: str | None = None) -> dict[str, int]:
+def write_json_tables_one_pass(records: DataFrame, out: str, tables: list[str], run_id: str | None = None) -> dict[str, int]:
     """Write a long form as one JSON-lines folder per table, ``<out>/<table_name>``.
 
-    The records are written in a single partitioned job (no table is computed alone), then
-    each table's partition folder is published by rename; rows per table are counted by
-    reading the written lines back.
+    The records are written in a single partitioned job (no table is computed alone), which also
+    counts the rows of each of ``tables``; then each table's partition folder is published by rename.
     """
     spark = records.sparkSession
     staged = StagedOutput(spark, out, run_id)
     path = f"{staged.base}/partitioned"
-    records.select("table_name", "record").write.mode("errorifexists").partitionBy("table_name").text(path)
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    counts = [F.count_if(F.col("table_name") == name).alias(f"t{i}") for i, name in enumerate(tables)]
+    counted = records.select("table_name", "record").observe(seen, *counts)
+    counted.write.mode("errorifexists").partitionBy("table_name").text(path)
+    rows = {name: seen.get[f"t{i}"] for i, name in enumerate(tables)}
     fs, p = _fs(spark, path)
-    names = {}
     for status in fs.listStatus(p):
         part = status.getPath().getName()
         if part.startswith("table_name="):
-            names[unquote(part[len("table_name="):])] = f"{path}/{part}"
-    counts = {
-        r["table_name"]: r["rows"]
-        for r in spark.read.option("basePath", path).text(list(names.values()) or [path])
-        .groupBy(F.col("table_name").cast("string").alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .collect()
-    } if names else {}
-    for name, src in names.items():
-        _rename(spark, src, staged.staged(name))
-    staged.publish(list(names))
-    return {n: int(counts.get(n, 0)) for n in names}
+            _rename(spark, f"{path}/{part}", staged.staged(unquote(part[len("table_name=") :])))
+    written = {name: n for name, n in rows.items() if n}
+    staged.publish(list(written))
+    return written
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

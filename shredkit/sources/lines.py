@@ -29,7 +29,7 @@ OBJECT_START_PATTERN = r"^[ \t\n\r]*\{"
 # A VARIANT can take four times the bytes of its text; above this size one may fail for its size alone.
 LARGE_DOCUMENT = 32 * 1024 * 1024
 
-REASONS = ("blank", "short", "not_json", "not_object", "repeated_field", "no_key", "bad_key")
+REASONS = ("blank", "short", "not_json", "not_object", "repeated_field", "repeated_field_or_too_large", "no_key", "bad_key")
 
 
 def read_lines(spark: SparkSession, path: str | list[str], partitions: int | None = None) -> DataFrame:
@@ -74,7 +74,8 @@ def single_json_value(text: Column) -> Column:
 def json_object_status(text: Column) -> tuple[Column, Column, Column]:
     """``(doc, is_object, reason)`` for a payload that should hold one JSON object.
 
-    A large object that VARIANT cannot hold stops the job: it may be a good document.
+    A large object that VARIANT cannot hold is set aside under a reason of its own: it repeats a
+    field name, or it is a good document that is too large.
     """
     doc = F.try_parse_json(text)
     syntax = single_json_value(text)
@@ -83,15 +84,7 @@ def json_object_status(text: Column) -> tuple[Column, Column, Column]:
         F.when(~syntax, F.lit("not_json"))
         .when(~starts_object, F.lit("not_object"))
         .when(doc.isNull() & F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNull(), F.lit("not_json"))
-        .when(
-            doc.isNull() & (F.octet_length(text) > LARGE_DOCUMENT),
-            F.raise_error(
-                F.concat(
-                    F.lit("a document of "), F.octet_length(text).cast("string"),
-                    F.lit(" bytes repeats a field name or is too large for VARIANT"),
-                )
-            ).cast("string"),
-        )
+        .when(doc.isNull() & (F.octet_length(text) > LARGE_DOCUMENT), F.lit("repeated_field_or_too_large"))
         .when(doc.isNull(), F.lit("repeated_field"))
     )
     is_object = syntax & starts_object & doc.isNotNull()

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import enveloped, lines_df
@@ -68,11 +67,11 @@ def test_lax_json_is_not_json(spark):
     assert [r for _, r, _ in statuses(spark, lines, "ans_id", typed=False)] == ["not_json", "not_json", "repeated_field"]
 
 
-def test_large_document_that_cannot_be_held_stops_the_job(spark, monkeypatch):
+def test_large_document_that_cannot_be_held_is_set_aside(spark, monkeypatch):
     monkeypatch.setattr(lines_module, "LARGE_DOCUMENT", 20)
     assert statuses(spark, ['{"ans_id":"1","x":"' + "y" * 50 + '"}'], "ans_id", typed=False)[0][0] == "right"
-    with pytest.raises(Exception, match="too large for VARIANT"):
-        statuses(spark, ['{"ans_id":"1","x":1,"x":2,"y":3}'], "ans_id", typed=False)
+    found = statuses(spark, ['{"ans_id":"1","x":1,"x":2,"y":3}', '{"ans_id":"1","x":1,"y":3.25}'], "ans_id", typed=False)
+    assert [(status, reason) for status, reason, _ in found] == [("wrong", "repeated_field_or_too_large"), ("right", None)]
 
 
 def test_envelope_never_matters(spark):
