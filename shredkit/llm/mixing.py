@@ -19,6 +19,7 @@ from shredkit.session import work_dir
 
 BLOCK_DOCS = 256
 SHARD_BLOCKS = 64
+PIECES = 16
 BROADCAST_SOURCES = 10_000
 
 
@@ -174,11 +175,15 @@ def mix(
 
 
 def draw(mixed: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc, shard`` for each time that ``mix`` takes a document, shuffled within each shard."""
+    """``doc, shard`` for each time that ``mix`` takes a document, shuffled within each shard.
+
+    A shard is dealt out at random to ``PIECES`` tasks, and each of them shuffles its own part.
+    """
     doc = F.struct(*(F.col(f"`{c}`") for c in mixed.columns if c != "mix")).alias("doc")
     drawn = mixed.select(doc, F.posexplode("mix.shards").alias("taking", "shard"))
-    shuffled = F.xxhash64(F.to_json("doc"), "taking", F.lit(seed))
-    return drawn.repartition("shard").sortWithinPartitions("shard", shuffled).select("doc", "shard")
+    drawn = drawn.withColumn("place", F.xxhash64(F.to_json("doc"), "taking", F.lit(seed)))
+    piece = F.pmod("place", F.lit(PIECES))
+    return drawn.repartition("shard", piece).sortWithinPartitions("shard", piece, "place").select("doc", "shard")
 
 
 def write_shards(mixed: DataFrame, path: str, seed: int = 0) -> None:
