@@ -121,23 +121,24 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-class Codec:
-    """Encoder and decoder of one byte-level tokenizer file."""
+def _specification(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{path} is not a byte-level BPE tokenizer")
+    return spec
+
+
+class Encoder:
+    """The automaton and the word splitter of one byte-level tokenizer file."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
-            raise ValueError(f"{path} is not a byte-level BPE tokenizer")
-        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        spec = _specification(path)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.automaton = Automaton(spec["model"]["vocab"], merges)
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        special = {text: _packed([i]) for text, i in added.items()}
+        special = {t["content"]: _packed([t["id"]]) for t in spec.get("added_tokens", [])}
         self.texts = TextEncoder(self._unit, lambda word: _packed(self.automaton.encode(word)), b"".join, special)
-        byte_of = {ALPHABET.get(b, chr(b)): b for b in range(256)}
-        self.labels = {i: bytes(byte_of[c] for c in token) for token, i in self.automaton.vocab.items()}
-        self.labels |= {i: text.encode() for text, i in added.items()}
 
     def _unit(self, unit: str) -> bytes:
         return _packed([i for word, _ in self.split(unit) for i in self.automaton.encode(word)])
@@ -149,14 +150,30 @@ class Codec:
     def encode(self, text: str | None) -> list[int]:
         return memoryview(self.pack(text)).cast("i").tolist()
 
+
+class Decoder:
+    """The arc labels of one byte-level tokenizer file; decoding needs no automaton."""
+
+    def __init__(self, path: str):
+        spec = _specification(path)
+        byte_of = {ALPHABET.get(b, chr(b)): b for b in range(256)}
+        self.labels = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        self.labels |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    """One codec per worker process and file."""
-    return Codec(path)
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process and file."""
+    return Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """One decoder per worker process and file."""
+    return Decoder(path)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,7 +186,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     kind = docs.schema[0].dataType.simpleString()
 
     def run(batches):
-        pack = codec(tokenizer).pack
+        pack = encoder(tokenizer).pack
         for batch in small_batches(batches):
             packed = [pack(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4
@@ -185,7 +202,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> Da
     kind = encoded.schema[0].dataType.simpleString()
 
     def run(batches):
-        decode = codec(tokenizer).decode
+        decode = decoder(tokenizer).decode
         for batch in small_batches(batches):
             ids = batch.column(1)
             ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
