@@ -59,7 +59,7 @@ class TextEncoder:
         encode_piece: Callable[[str], Any],
         join: Callable[[list], Any],
         special: dict[str, Any],
-        limit: int = 300_000,
+        limit: int = 200_000,
     ):
         known = Units("", lambda piece: encode_piece(piece.encode().decode("latin-1").translate(ALPHABET)), limit)
 
