@@ -24,12 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shredkit.llm.batches import small_batches
 from shredkit.llm.pieces import ALPHABET, TextEncoder
 
-TABLE_ENTRIES = 1_000_000  # transitions kept in memory; others are looked up again
+TABLE_ENTRIES = 300_000  # transitions kept in memory; others are looked up again
 
 
 class Automaton:
@@ -136,7 +136,8 @@ class Encoder:
         spec = _specification(path)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.automaton = Automaton(spec["model"]["vocab"], merges)
-        self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        splitter = spec["pre_tokenizer"]
+        self.split = ByteLevel(splitter.get("add_prefix_space", True), splitter.get("use_regex", True)).pre_tokenize_str
         special = {t["content"]: _packed([t["id"]]) for t in spec.get("added_tokens", [])}
         self.texts = TextEncoder(self._unit, lambda word: _packed(self.automaton.encode(word)), b"".join, special)
 
@@ -176,24 +177,39 @@ def decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _packed_texts(batch: pa.RecordBatch, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of the batch's second column in a row, and where each text's begin and end."""
+    packed = [encoder(tokenizer).pack(t.as_py()) for t in batch.column(1)]
+    return np.frombuffer(b"".join(packed), np.int32), np.cumsum([0, *map(len, packed)]) // 4
+
+
+def _texts(ids: np.ndarray, ends: np.ndarray, tokenizer: str) -> pa.Array:
+    decode = decoder(tokenizer).decode
+    return pa.array([decode(ids[a:b].tolist()) for a, b in pairwise(ends.tolist())], pa.string())
+
+
+def encode_texts(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``id_col, ids``: the token ids of every whole text, one output row per input row.
 
     ``tokenizer`` is a byte-level BPE file that every executor can read.  A NULL or empty text
-    has no ids.  Other columns of ``docs`` are left out.
+    has no ids.  Other columns of ``docs`` are left out.  With ``decoded``, a column of that name
+    holds the text that the ids spell, as :func:`decode_ids` adds it, from the same worker process.
     """
     docs = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     kind = docs.schema[0].dataType.simpleString()
+    names = [id_col, "ids", "decoded"][: 3 if decoded else 2]
 
     def run(batches):
-        pack = encoder(tokenizer).pack
-        for batch in small_batches(batches):
-            packed = [pack(t) for t in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+        for batch in small_batches(batches, 250):
+            flat, ends = _packed_texts(batch, tokenizer)
+            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+            if decoded:
+                columns.append(_texts(flat, ends, tokenizer))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return docs.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
@@ -202,12 +218,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> Da
     kind = encoded.schema[0].dataType.simpleString()
 
     def run(batches):
-        decode = decoder(tokenizer).decode
         for batch in small_batches(batches):
             ids = batch.column(1)
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
-            flat = ids.flatten().to_numpy(zero_copy_only=False)
-            texts = pa.array([decode(flat[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            texts = _texts(ids.flatten().to_numpy(zero_copy_only=False), ends, tokenizer)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [id_col, "ids", "decoded"])
 
     return encoded.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")

@@ -45,8 +45,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by the token automaton and decode it again, with digests of ids and text."""
-    encoded = bpe_automaton.encode_texts(_table(spark, data_dir, "documents"), _tokenizer())
-    return bpe_automaton.decode_ids(encoded, _tokenizer()).select(
+    return bpe_automaton.encode_texts(_table(spark, data_dir, "documents"), _tokenizer(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
