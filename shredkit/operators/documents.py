@@ -29,8 +29,16 @@ def variant_null() -> Column:
     return F.parse_json(F.lit("null"))
 
 
+def _bound(value: Column, body) -> Column:
+    """``body`` of a lambda variable that holds ``value``, which is then worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _tag_payload(w: Column) -> tuple[Column, Column]:
-    m = as_map(w)
+    return _tag_payload_of(as_map(w))
+
+
+def _tag_payload_of(m: Column) -> tuple[Column, Column]:
     one = F.size(m) == 1
     return F.when(one, F.lower(F.map_keys(m)[0])), F.when(one, F.map_values(m)[0])
 
@@ -82,8 +90,12 @@ class Decoder:
 
     def value(self, w: Column, path: tuple, ords: list[Column]) -> Column:
         """The decoded VARIANT of typed value ``w`` found at ``path``."""
+        both = F.struct(w.alias("value"), as_map(w).alias("fields"))
+        return _bound(both, lambda b: self._value(b["value"], b["fields"], path, ords))
+
+    def _value(self, w: Column, fields: Column, path: tuple, ords: list[Column]) -> Column:
         kinds = self.kinds.get(path, set())
-        tag, payload = _tag_payload(w)
+        tag, payload = _tag_payload_of(fields)
         text = F.try_variant_get(F.coalesce(payload, w), "$", "string")
         out = F.when(w.isNull(), F.lit(None).cast("variant")).when(F.is_variant_null(w), variant_null())
         if "string" in kinds:
