@@ -52,6 +52,22 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(KEY, "event_id", "event_time", "doc")
 
 
+def change_feed_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every state of each trademark with its validity period, written as a table.
+
+    The trademarks as they stood at a time ``t`` are the rows with ``valid_from <= t`` whose ``valid_to``
+    is later than ``t`` or NULL.
+    """
+    kept = [KEY, "event_id", "valid_from", "valid_to"]
+    states = chg.change_history(table(spark, data_dir, CHANGES)).select(*kept, F.parse_json("image").alias("doc"))
+    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    shape = discover_shape(states, typed=True, numbers="string")
+    staged = StagedOutput(spark, out or work_dir(spark, "history"))
+    docops.decode_documents(states, shape, numbers="string", keep=kept).write.parquet(staged.staged("history"))
+    states.unpersist()
+    return spark.read.parquet(staged.publish(["history"])["history"])
+
+
 def late_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events that arrived more than a day after they happened."""
     return chg.late_events(table(spark, data_dir, CHANGES))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force_shredder import classify_typed, parse_object
+from shredkit.operators import changes as chg
 from shredkit.operators import classes
 from shredkit.queries import changes as chq
 from shredkit.queries import export as exq
@@ -105,6 +106,30 @@ def test_change_feed_matches_brute_force(spark, small_dir):
         assert json.loads(r["doc"])["trademark_id"] == next(iter(image["trademark_id"].values()))
 
 
+def test_change_history_of_small_feed(spark):
+    # made-up events: a redelivery, a late arrival, two at one time, an unreadable image, a removal and a return
+    rows = [
+        (1, "a", "INSERT", 10, '{"v":1}'), (1, "a", "INSERT", 10, '{"v":1}'), (4, "a", "MODIFY", 40, '{"v":4}'),
+        (2, "a", "MODIFY", 20, '{"v":2}'), (3, "a", "MODIFY", 20, '{"v":3}'), (5, "a", "MODIFY", 30, "{broken"),
+        (6, "a", "REMOVE", 50, None), (7, "a", "INSERT", 60, '{"v":7}'), (8, "b", "REMOVE", 5, None), (9, "c", "INSERT", 1, "{}"),
+    ]
+    events = spark.createDataFrame(rows, "event_id long, trademark_id string, op string, at long, new_image string")
+    found = chg.change_history(events.withColumn("event_time", F.timestamp_seconds("at")))
+    periods = found.select("trademark_id", "event_id", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"), "image")
+    assert sorted(tuple(r) for r in periods.collect()) == [
+        ("a", 1, 10, 20, '{"v":1}'), ("a", 3, 20, 40, '{"v":3}'), ("a", 4, 40, 50, '{"v":4}'),
+        ("a", 7, 60, None, '{"v":7}'), ("c", 9, 1, None, "{}"),
+    ]
+
+
+def test_change_history_ends_in_the_current_state(spark, small_dir):
+    history = chq.change_feed_history(spark, small_dir)
+    current = {(r.trademark_id, r.event_id, r.event_time, r.doc) for r in chq.apply_change_feed(spark, small_dir).collect()}
+    rows = history.collect()
+    assert {(r.trademark_id, r.event_id, r.valid_from, r.doc) for r in rows if r.valid_to is None} == current
+    assert len({r.event_id for r in rows}) == len(rows) > len(current)
+
+
 def test_sample_is_reproducible_and_bounded(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     a = sorted(r["line_id"] for r in exq.sample_documents(spark, d).collect())
