@@ -173,3 +173,42 @@ def test_shape_of_documents_deeper_than_one_pass(spark):
     assert deep == {(15, "list"): (1, 0, 2, 2), (16, "list"): (1, 1, 0, 0), (16, "number"): (1, None, None, None)}
     with pytest.raises(ValueError, match="deeper than 9"):
         discover_shape(spark.sql(f"SELECT parse_json('{nested}') AS doc"), typed=False, max_depth=9)
+
+
+def test_named_parts_and_their_ids(spark):
+    texts = {
+        "K": '{"id":{"s":"K"},"at":{"s":"XX"},"who":{"l":[{"m":{"n":{"n":"1"},"in":{"m":{"c":{"s":"y"}}}}},{"s":"no"},{"m":{}}]},'
+        '"src":{"m":{"a":{"s":"b"}}}}',
+        "L": '{"id":{"s":"L"},"who":{"l":[{"m":{"n":{"n":"2"}}}]},"src":{"s":"text"}}',
+        "M": '{"id":{"s":"M"},"at":{"n":"7"},"who":{"l":[]}}',
+    }
+    docs = right_documents(parse_lines(lines_df(spark, [enveloped(t) for t in texts.values()]), "id")).persist()
+    shape = discover_shape(docs)
+    rowids = {"K": "XX", "L": None, "M": "7"}
+    plain = {k: norm(ref_object(json.loads(t), True, None, (), ())) for k, t in texts.items()}
+    full = {k: norm(ref_object(json.loads(t), True, (k, "t", rowids[k]), (), ())) for k, t in texts.items()}
+
+    def parsed(rows):
+        return [None if r is None else norm(as_plain(r)) for r in rows]
+
+    def column(df, name):
+        return [r[name] for r in df.orderBy("line_id").collect()]
+
+    objects = column(docops.get_field(docs, shape, "src", "object", keep=["line_id"]), "value")
+    assert parsed(objects) == [plain["K"]["src"], None, None]
+    ids = [full["K"]["src"]["uuid"], None, None]
+    assert column(docops.object_id(docs, "t", "src", keep=["line_id"]), "src") == ids
+
+    replaced = {k: dict(d) for k, d in full.items()}
+    replaced["K"]["src"] = ids[0]
+    with_ids = docops.annotated_root(docs, shape, "t", rowid_field="at", keep=["line_id"], replace_objects=True)
+    assert parsed(column(with_ids, "doc")) == list(replaced.values())
+
+    replaced["L"]["who"] = [full["L"]["who"][0]["uuid"]]  # K's list holds a string too and stays
+    parts = docops.split_named(docs, shape, "t", ["who"], ["src"], rowid_field="at")
+    found = {name: parsed(r["record"] for r in df.collect()) for name, df in parts.items()}
+    assert sorted(found) == ["main", "src", "who"]
+    assert sorted(found["main"], key=lambda d: d["id"]) == list(replaced.values())
+    assert found["src"] == [full["K"]["src"]]
+    elements = [e for d in full.values() for e in d["who"] if isinstance(e, dict)]
+    assert sorted(found["who"], key=lambda e: e["uuid"]) == sorted(elements, key=lambda e: e["uuid"])
