@@ -8,6 +8,7 @@ any of these being furniture: documents with the same set of lines therefore cou
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,7 @@ def judge(
     line_share: float = 0.25,
     least_words: int = 10,
     least_share: float = 0.2,
+    body_words: int = 100,
 ) -> DataFrame:
     """The rule values and the verdict ``kept`` for every row.
 
@@ -90,12 +92,20 @@ def judge(
     it, and more than ``line_limit`` do.  A document is kept unless a base rule fails or fewer than
     ``least_words`` words, or ``least_share`` of all, are outside furniture.
 
-    NULL text is empty and fails; a NULL host is a host of its own.  Rows that repeat one id
-    and text get the same verdict.  Other columns of ``docs`` are left out.
+    Near copies of one text also share their lines.  Where every document that holds a line would go,
+    and ``body_words`` or more of their words with it, the one with the smallest id stays, so that no
+    long text vanishes from its host.
+
+    NULL text is empty and fails; a NULL host is a host of its own.  Rows that repeat one id,
+    text and host get the same verdict.  Other columns of ``docs`` are left out.
     """
     texts = docs.select(
         F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     )
+
+    def enough_left(words: Column, removed: Column) -> Column:
+        return (words - removed >= least_words) & (words - removed >= least_share * words)
+
     lines = texts.select(
         "id",
         "host",
@@ -104,7 +114,7 @@ def judge(
             F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)),
             lambda x: F.struct(line_key(x).alias("line"), F.size(words_of(x)).alias("words")),
         ).alias("lines"),
-    )
+    ).withColumn("n_line_words", F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, n: total + n))
     distinct_docs = lines.select("host", F.array_sort(F.array_distinct("lines.line")).alias("held")).distinct()
     hosts = distinct_docs.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_docs"))
     shared = (
@@ -117,20 +127,41 @@ def judge(
         .select(F.col("host").alias("shared_host"), F.col("line").alias("shared_line"))
     )
     removed = (
-        lines.select("id", "host", "text_hash", F.posexplode("lines").alias("at", "line"))
-        .select("id", "host", "text_hash", "at", "line.line", "line.words")
+        lines.select("id", "host", "text_hash", "n_line_words", F.posexplode("lines").alias("at", "line"))
+        .select("id", "host", "text_hash", "n_line_words", "at", "line.line", "line.words")
         .join(shared, F.col("host").eqNullSafe(F.col("shared_host")) & (F.col("line") == F.col("shared_line")))
-        .select("id", "text_hash", "at", "words")
+        .select("id", "host", "text_hash", "n_line_words", "at", "line", "words")
+        .distinct()
+        .groupBy("id", "text_hash", "host")
+        .agg(F.sum("words").alias("removed"), F.first("n_line_words").alias("n_line_words"), F.collect_set("line").alias("held"))
+        .withColumn("depleted", ~enough_left(F.col("n_line_words"), F.col("removed")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    vanishing = (
+        removed.select("id", "host", "text_hash", "removed", "depleted", F.explode("held").alias("line"))
+        .groupBy("host", "line")
+        .agg(
+            F.bool_and("depleted").alias("all_depleted"),
+            F.min(F.when(F.col("removed") >= body_words, F.struct("id", "text_hash"))).alias("first"),
+        )
+        .where(F.col("all_depleted") & F.col("first").isNotNull())
+        .select("host", "first.*")
         .distinct()
-        .groupBy("id", "text_hash")
-        .agg(F.sum("words").alias("removed"))
-        .select(F.col("id").alias("removed_id"), F.col("text_hash").alias("removed_hash"), "removed")
+        .withColumn("last_of_text", F.lit(True))
     )
-    own = base_rules(texts).withColumn("text_hash", F.xxhash64("text")).drop("text", "host")
-    judged = own.join(
-        removed, F.col("id").eqNullSafe(F.col("removed_id")) & (F.col("text_hash") == F.col("removed_hash")), "left"
+    keys = ("id", "host", "text_hash")
+
+    def with_columns_of(docs: DataFrame, other: DataFrame, column: str) -> DataFrame:
+        found = other.select(*(F.col(k).alias(f"{column}_{k}") for k in keys), column)
+        same = [F.col(k).eqNullSafe(F.col(f"{column}_{k}")) for k in keys]
+        return docs.join(found, same, "left")
+
+    marked = with_columns_of(removed.select(*keys, "removed"), vanishing, "last_of_text").select(
+        *keys, F.struct("removed", "last_of_text").alias("furniture")
     )
-    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
+    own = base_rules(texts.withColumn("text_hash", F.xxhash64("text"))).drop("text")
+    judged = with_columns_of(own, marked, "furniture")
+    removed_words = F.coalesce("furniture.removed", F.lit(0)).cast("long")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select(
         F.col("id").alias(id_col),
@@ -139,7 +170,7 @@ def judge(
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.coalesce("removed", F.lit(0)).cast("long").alias("n_shared_line_words"),
+        removed_words.alias("n_shared_line_words"),
         failed.alias("base_failed"),
-        (~failed & (left >= least_words) & (left >= least_share * F.col("n_words"))).alias("kept"),
+        (~failed & (enough_left(F.col("n_words"), removed_words) | F.coalesce("furniture.last_of_text", F.lit(False)))).alias("kept"),
     )
