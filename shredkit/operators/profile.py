@@ -72,15 +72,14 @@ def approx_size_quantiles(
 
 
 def heavy_values(values: DataFrame, col: str, share: float = 0.04, out: str = "approx_lines") -> DataFrame:
-    """Values holding at least ``share`` of all rows, with their counts, in one pass.
+    """Values holding at least ``share`` of all rows, with their counts.
 
-    The grouped count has a map-side phase; the share test runs on the small result.
+    The grouped count has a map-side phase, and each group is compared with the one-row total.
     """
-    counts = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__c"))
-    total = F.sum("__c").over(Window.partitionBy())
-    return counts.select(col, F.col("__c"), total.alias("__t")).where(F.col("__c") >= F.col("__t") * share).select(
-        col, F.col("__c").cast("double").alias(out)
-    )
+    present = values.where(F.col(col).isNotNull())
+    counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("__c"))
+    total = F.broadcast(present.agg(F.count(F.lit(1)).alias("__t")))
+    return counts.join(total, F.col("__c") >= F.col("__t") * share).select(col, F.col("__c").cast("double").alias(out))
 
 
 def sample_lines(docs: DataFrame, fraction: float, seed: int, id_col: str = "line_id") -> DataFrame:

@@ -73,7 +73,7 @@ def late_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return chg.late_events(table(spark, data_dir, CHANGES))
 
 
-def _snapshot_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right export lines chosen by the latest snapshot (one per key), persisted."""
     docs = export_docs(spark, data_dir)
     chosen = profile.latest_per_key(docs).select("line_id")
@@ -88,7 +88,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """``trademark_id, origin, doc`` (typed VARIANT) after upserting the feed into the export."""
-    base = _snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), F.col("doc"))
+    base = snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), F.col("doc"))
     feed = _feed(spark, data_dir)
     return chg.merge_snapshot(
         base.select(KEY, F.to_json("doc").alias("doc")), feed.select(KEY, "op", F.to_json("doc").alias("doc"))
@@ -116,7 +116,7 @@ def merge_shredded_family(spark: SparkSession, data_dir: str, out: str | None =
     """
     family = FamilyStore(spark, out or work_dir(spark, "family"), ROOT, KEY)
     if family.manifest() is None:
-        family.replace(_snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), "doc"), label="export")
+        family.replace(snapshot_docs(spark, data_dir).select(F.col("root_key").alias(KEY), "doc"), label="export")
     feed = _feed(spark, data_dir)
     family.replace(feed.where(F.col("op") != chg.REMOVE_OP), feed, label="changes")
     return family.row_counts()
@@ -128,7 +128,7 @@ def class_counts_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     The root country is carried into the class rows while shredding, so no join between
     shredded tables is needed; the 45-row class lookup is broadcast.
     """
-    docs = _snapshot_docs(spark, data_dir)
+    docs = snapshot_docs(spark, data_dir)
     docs = docs.withColumn("__country", profile.root_text(F.col("doc"), "country"))
     plan = known_plan(ROOT, KEY, {("ncl",): {"code": "string"}}, lists={("ncl",)})
     family = shred(docs, ROOT, KEY, typed=True, plan=plan, extra=["__country"])
@@ -159,7 +159,7 @@ def unlisted_goods_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__class").alias("class_no"), normalize_term(F.col("text")).alias("term")
     ).where(F.col("class_no").isNotNull() & F.col("term").isNotNull()).distinct()
 
-    docs = _snapshot_docs(spark, data_dir)
+    docs = snapshot_docs(spark, data_dir)
     plan = known_plan(
         ROOT, KEY, {("ncl",): {"code": "string"}, ("ncl", "terms"): {"string_field": "string"}},
         lists={("ncl",), ("ncl", "terms")},
