@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shredkit.session import work_dir
+from shredkit.session import work_dir, write_once
 
 
 def _star(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
     while True:
         path = work_dir(spark, "components")
-        edges.write.parquet(path)
+        write_once(edges, path)
         edges = spark.read.parquet(path)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

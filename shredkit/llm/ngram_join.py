@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from shredkit.llm.batches import small_batches
 from shredkit.llm.components import components
-from shredkit.session import work_dir
+from shredkit.session import work_dir, write_once
 
 BINS = 512
 GROUP_ROWS = 1000
 BIT_WORDS = 1 << 20
+KEY_SLICES = 6
 
 U = np.uint64
 
@@ -199,14 +200,19 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def across_components(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of one block but of different components that can reach the limit."""
+def mixed_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of blocks that documents of different components share."""
     by_key = Window.partitionBy("key")
-    mixed = rows.withColumn("first", F.min("component").over(by_key)).withColumn("last", F.max("component").over(by_key))
+    ends = rows.withColumn("first", F.min("component").over(by_key)).withColumn("last", F.max("component").over(by_key))
+    return ends.where("first != last").select("key", "id", "n", "component")
+
+
+def across_components(mixed: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one block but of different components that can reach the limit."""
     # a large group is compared part by part
     parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
     part = F.pmod(F.xxhash64("id"), parts).cast("int")
-    spread = mixed.where("first != last").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    spread = mixed.join(facts, "id").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     group = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("group")
 
     def run(batches):
@@ -239,7 +245,7 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str =
 
     def stored(df: DataFrame) -> DataFrame:
         path = work_dir(spark, "ngram-join")
-        df.write.parquet(path)
+        write_once(df, path)
         return spark.read.parquet(path)
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -247,10 +253,15 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str =
     smallest = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("a"))
     copies = smallest.join(sets.select("print", F.col("id").alias("b")), "print").where("a < b")
 
+    # most keys occur once; they are shuffled one slice after the other, so that only one slice's files lie on disk
     key = Window.partitionBy("key")
     blocks = sets.select("id", F.explode("keys").alias("key"))
-    shared = blocks.select("key", "id", F.count("*").over(key).alias("n"), F.min("id").over(key).alias("least")).where("n > 1")
-    shared = stored(shared)
+    path = work_dir(spark, "ngram-join")
+    for i in range(KEY_SLICES):
+        part = blocks.where(F.pmod("key", F.lit(KEY_SLICES)) == i)
+        shared = part.select("key", "id", F.count("*").over(key).alias("n"), F.min("id").over(key).alias("least")).where("n > 1")
+        write_once(shared, f"{path}/slice={i}")
+    shared = spark.read.parquet(path).drop("slice")
     facts = sets.where("keys is not null and size > 0").dropDuplicates(["id"]).select("id", "size", "sketch")
 
     firsts = shared.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
@@ -258,9 +269,10 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str =
     links = stored(overlapping(docs, firsts, n, percent).union(copies.select("a", "b")))
     found = stored(components(links))
 
-    named = shared.join(facts, "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    named = shared.join(facts.select("id"), "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
-    rest = stored(across_components(named, percent))
+    # sketches are many times larger than keys and ids, so they follow only where blocks are mixed
+    rest = stored(across_components(stored(mixed_blocks(named)), facts, percent))
     more = overlapping(docs, rest, n, percent)
     found = components(links.union(more))
     return (

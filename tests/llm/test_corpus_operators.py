@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shredkit.llm import fill_in_middle, filter_audit, language_id, queries
+from shredkit.llm.ngram_join import link_documents
 from shredkit.llm.popcount import positional_popcount
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,3 +193,18 @@ def test_filters_return_every_language_of_an_ngram_beyond_64(spark):
     filters = language_id.learn(spark.createDataFrame(rows, "lang string, text string"))
     assert filters.slots.shape[0] == 2
     assert [filters.predict(t)[0] for _, t in rows] == [lang for lang, _ in rows]
+
+
+def test_linking_documents_leaves_few_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        paths = [files.apply(i) for i in range(files.size())]
+        return {p.getName() for p in paths if p.getName().endswith(".data") and p.length() > 5_000}
+
+    # made-up texts: 400 different ones and a near copy of each
+    words = [[f"w{i}x{k}" for k in range(60)] for i in range(400)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(words)] + [(1000 + i, " ".join([*w, "end"])) for i, w in enumerate(words)]
+    before = shuffled()
+    linked = link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert not shuffled() - before
+    assert {(r["doc_id"], r["component_id"]) for r in linked.collect()} == {(i, i % 1000) for i, _ in rows}
