@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from conftest import enveloped, lines_df
 from shredkit.sources import lines as lines_module
-from shredkit.sources.lines import line_counts, parse_lines
+from shredkit.sources.lines import line_counts, parse_lines, right_documents
 
 
 def statuses(spark, lines, key, typed):
@@ -93,3 +93,16 @@ def test_non_ascii_lengths_count_code_points(spark):
     parsed = parse_lines(lines_df(spark, ["é" * 32 + doc + "泰泰泰"]), "trademark_id")
     row = parsed.select("status", "root_key", F.col("payload")).collect()[0]
     assert (row["status"], row["root_key"], row["payload"]) == ("right", "丰龙", doc)
+
+
+def test_each_line_is_parsed_once(spark):
+    docs = right_documents(parse_lines(lines_df(spark, [enveloped('{"trademark_id":{"s":"T1"}}')]), "trademark_id", typed=True))
+    plan = docs.select("root_key", "doc")._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("parseJson("), plan.count("get_json_object("), plan.count('$["trademark_id"]')) == (1, 1, 1)
+
+
+def test_content_after_the_document(spark):
+    # made-up broken lines: what follows the object would close an array or object around it
+    rests = ["]", "],[1", ",1", ",1]", "}", '},{"x":1', " 5", "", " \t"]
+    got = statuses(spark, ['{"ans_id":"1"}' + rest for rest in rests], "ans_id", typed=False)
+    assert [reason for _, reason, _ in got] == ["not_json"] * 7 + [None] * 2
