@@ -22,6 +22,13 @@ _HIDDEN = [*range(33), *range(127, 161), 173]
 ALPHABET = {byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
 
 
+def in_alphabet(piece: str) -> str:
+    """A match of ``PIECE`` with one character for every byte."""
+    if piece.isascii() and piece != "\n":  # only a space is hidden then
+        return piece.replace(" ", ALPHABET[32])
+    return piece.encode().decode("latin-1").translate(ALPHABET)
+
+
 class Units(dict):
     """Results by unit, computed when first asked for.
 
@@ -61,11 +68,16 @@ class TextEncoder:
         special: dict[str, Any],
         limit: int = 200_000,
     ):
-        known = Units("", lambda piece: encode_piece(piece.encode().decode("latin-1").translate(ALPHABET)), limit)
+        known = Units("", lambda piece: encode_piece(in_alphabet(piece)), limit)
 
         def unit(text: str) -> Any:
             pieces = PIECE.findall(text)
-            return join([known[p] for p in pieces]) if sum(map(len, pieces)) == len(text) else encode(text)
+            if sum(map(len, pieces)) != len(text):
+                return encode(text)
+            if len(pieces) == 1:
+                return encode_piece(in_alphabet(text))
+            # a piece that begins with a space is a unit too, and is remembered as such only
+            return join([self.later[p[1:]] if p[0] == " " else known[p] for p in pieces])
 
         self.first = Units("", unit, limit // 10)
         self.later = Units(" ", unit, limit)

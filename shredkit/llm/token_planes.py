@@ -12,6 +12,7 @@ before it.  Both are needed to read.
 
 from __future__ import annotations
 
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -49,7 +50,8 @@ def encoder(path: str) -> TextEncoder:
         return np.array(tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_piece(piece: str) -> bytes:
-        return np.array([token.id for token in tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        ids = [token.id for token in tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     added = {t.content: encode(t.content) for t in tokenizer.get_added_tokens_decoder().values()}
     return TextEncoder(encode, encode_piece, b"".join, added)
