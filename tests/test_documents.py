@@ -212,3 +212,24 @@ def test_named_parts_and_their_ids(spark):
     assert found["src"] == [full["K"]["src"]]
     elements = [e for d in full.values() for e in d["who"] if isinstance(e, dict)]
     assert sorted(found["who"], key=lambda e: e["uuid"]) == sorted(elements, key=lambda e: e["uuid"])
+
+
+def test_fields_of_one_kind_are_read_without_copies_and_others_as_they_are(spark):
+    docs = [
+        {"id": {"s": "a"}, "tags": {"L": [{"s": "x"}, {"n": "1.50"}]}, "parts": {"l": [{"m": {"no": {"N": "7"}}}, {"m": {}}]}, "odd": {"s": "t"}},
+        {"id": {"s": "b"}, "tags": {"l": []}, "odd": [1, {"n": "2"}, None], "gone": {"null": True}},
+        {"id": {"n": "3"}, "parts": {"l": []}, "odd": {"m": {"k": {"s": "v"}}}, "gone": {"s": ""}},
+    ]
+    df = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(docs)], "i int, text string")
+    df = df.selectExpr("i", "parse_json(text) AS doc", "text AS root_key")
+    shape = discover_shape(df, typed=True)
+    decoder = docops.Decoder(shape)
+    assert decoder.target(("tags",)) == "map<string,array<map<string,string>>>"
+    assert decoder.target(("parts",)) == "map<string,array<map<string,struct<`no`: map<string,string>>>>>"
+    assert decoder.target(("odd",)) == "variant"
+    found = [json.loads(r["doc"]) for r in docops.decode_documents(df, shape, keep=["i"]).orderBy("i").collect()]
+    assert found == [
+        {"id": "a", "tags": ["x", 1.5], "parts": [{"no": 7}, {}], "odd": "t"},
+        {"id": "b", "tags": [], "odd": [1, {"n": "2"}, None], "gone": None},
+        {"id": 3, "parts": [], "odd": {"k": "v"}, "gone": ""},
+    ]
