@@ -233,3 +233,15 @@ def test_fields_of_one_kind_are_read_without_copies_and_others_as_they_are(spark
         {"id": "b", "tags": [], "odd": [1, {"n": "2"}, None], "gone": None},
         {"id": 3, "parts": [], "odd": {"k": "v"}, "gone": ""},
     ]
+
+
+def test_named_lists_of_one_kind_are_read_without_copies(spark):
+    df = spark.createDataFrame(
+        [("K", '{"id":{"s":"K"},"who":{"l":[{"m":{"n":{"n":"1"}}},{"m":{"n":{"n":"2"}}}]}}'), ("L", '{"id":{"s":"L"}}')], "root_key string, text string"
+    ).selectExpr("root_key", "parse_json(text) AS doc")
+    parts = docops.split_named(df, discover_shape(df), "t", ["who"], [])
+    assert "variant>>" not in parts["who"]._jdf.queryExecution().analyzed().toString().lower()
+    who = [json.loads(r["record"]) for r in parts["who"].collect()]
+    main = {d["id"]: d for d in (json.loads(r["record"]) for r in parts["main"].collect())}
+    assert [(w["n"], w["rowid"]) for w in who] == [(1, "K"), (2, "K")]
+    assert main == {"K": {"id": "K", "who": [w["uuid"] for w in who]}, "L": {"id": "L"}}
