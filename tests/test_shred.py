@@ -245,3 +245,19 @@ def test_long_form_reads_each_field_once(spark):
     records = long_form(docs, shred(docs, "trademark", "trademark_id", typed=True).plan)
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert [plan.count(f'$["{name}"]') for name in ("country", "code", "source")] == [1, 1, 1]
+
+
+def test_fields_of_one_kind_become_records_without_copies(spark):
+    text = '{"id":{"s":"k"},"a":{"L":[{"m":{"b":{"n":"1"},"c":{"l":[{"s":"x"},{"null":true}]}}},{"m":{}}]},"o":{"m":{"d":{"null":true}}}}'
+    docs = spark.createDataFrame([("k", text)], "root_key string, text string").selectExpr("root_key", "parse_json(text) AS doc")
+    records = long_form(docs, shred(docs, "t", "id", typed=True).plan)
+    plan = records._jdf.queryExecution().analyzed().toString()
+    assert "try_cast" not in plan.lower() and plan.count('$["c"]') == 1
+    assert sorted((r["table_name"], r["record"]) for r in records.collect()) == [
+        ("t", '{"id":"k"}'),
+        ("t_a", '{"id":"k","a_row":0,"b":"1"}'),
+        ("t_a", '{"id":"k","a_row":1}'),
+        ("t_a_c", '{"id":"k","a_row":0,"c_row":0,"string_field":"x"}'),
+        ("t_a_c", '{"id":"k","a_row":0,"c_row":1}'),
+        ("t_o", '{"id":"k"}'),
+    ]
