@@ -261,3 +261,11 @@ def test_fields_of_one_kind_become_records_without_copies(spark):
         ("t_a_c", '{"id":"k","a_row":0,"c_row":1}'),
         ("t_o", '{"id":"k"}'),
     ]
+
+
+def test_a_table_takes_its_rows_out_of_a_document_in_one_go(spark):
+    text = '{"id": {"s": "1"}, "a": {"l": [{"m": {"b": {"l": [{"s": "x"}, {"n": "2"}]}}}]}}'
+    docs = spark.createDataFrame([("1", text)], "root_key string, text string").select("root_key", F.parse_json("text").alias("doc"))
+    inner = shred(docs, "t", "id")["t_a_b"]
+    assert [tuple(r) for r in inner.collect()] == [("1", 0, 0, "x"), ("1", 0, 1, "2")]
+    assert inner._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
